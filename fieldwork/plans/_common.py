@@ -9,8 +9,28 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldwork.sources.tables import fresh_dir, materialize, read_table
 
 
+# Tables whose rows are the bulk of a job's work; small parameter tables are read as they are.
+BULK_TABLES = ("text_lines", "text_files", "incident_lines", "weather_lines")
+
+
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has task slots.
+
+    A large input already splits into many scan tasks and is returned unchanged, so this adds no
+    shuffle at scale; it only helps inputs stored as a few large row groups, whose per-row work
+    (splitting lines into words and characters) would otherwise run in a handful of tasks.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, key) if key else df.repartition(slots)
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, data_dir, name)
+    df = read_table(spark, data_dir, name)
+    if name in BULK_TABLES:
+        return spread(df, df.columns[0])
+    return df
 
 
 def output_dir(spark: SparkSession, output: str | None, label: str) -> str:

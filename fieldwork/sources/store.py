@@ -1,0 +1,84 @@
+"""Stored tables kept current by merging batches, with a commit log for exactly-once merges.
+
+A store is a folder. Each merge writes its outputs to new sub-folders and then appends one row to the
+commit log naming the unit (a batch or micro-batch id) and the folders it produced. Readers only see
+folders named by committed rows, so:
+
+* a unit already in the log is skipped, and running a batch again changes nothing;
+* a merge that stops before its log row is written leaves no visible trace and is redone on resume.
+
+Two kinds of tables live in a store: *parts* tables, where each unit appends the rows it adds (the
+table is the union of committed parts), and *versioned* tables, where each unit writes a complete new
+version (small results such as per-key counts or minima). Where Delta Lake or another table format is
+available, its MERGE does the same job.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+class BatchStore:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.log_path = f"{self.root}/_commits"
+
+    def _log(self) -> list[Row]:
+        try:
+            return self.spark.read.parquet(self.log_path).orderBy("seq").collect()
+        except AnalysisException:
+            return []
+
+    def committed_units(self) -> list[str]:
+        return [r["unit"] for r in self._log()]
+
+    def is_committed(self, unit: str) -> bool:
+        return unit in set(self.committed_units())
+
+    def read(self, name: str, schema: StructType) -> DataFrame:
+        """The committed content of table ``name``; an empty frame of ``schema`` before any commit."""
+        parts: list[str] = []
+        latest: str | None = None
+        for r in self._log():
+            outputs = r["outputs"] or {}
+            if f"part:{name}" in outputs:
+                parts.append(outputs[f"part:{name}"])
+            if f"version:{name}" in outputs:
+                latest = outputs[f"version:{name}"]
+        if latest is not None:
+            return self.spark.read.schema(schema).parquet(latest)
+        if parts:
+            return self.spark.read.schema(schema).parquet(*parts)
+        return self.spark.createDataFrame([], schema)
+
+    def commit(self, unit: str, parts: dict[str, DataFrame] | None = None,
+               versions: dict[str, DataFrame] | None = None) -> bool:
+        """Write the unit's outputs and log it; returns False when the unit was already committed."""
+        log = self._log()
+        if unit in {r["unit"] for r in log}:
+            return False
+        outputs: dict[str, str] = {}
+        for kind, frames in (("part", parts or {}), ("version", versions or {})):
+            for name, df in frames.items():
+                path = f"{self.root}/{name}/{kind}-{uuid.uuid4().hex}"
+                df.write.mode("errorifexists").parquet(path)
+                outputs[f"{kind}:{name}"] = path
+        seq = (max(r["seq"] for r in log) + 1) if log else 0
+        entry = self.spark.createDataFrame(
+            [(unit, seq, outputs)], "unit string, seq long, outputs map<string,string>")
+        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        return True
+
+
+def ordered_batches(lines: DataFrame, batch: str, arrival: str = "received_at") -> list[str]:
+    """Batch keys in order of their earliest arrival (ties by key); one row per batch reaches the
+    driver, never the rows themselves."""
+    order = (lines.groupBy(F.col(batch).alias("batch")).agg(F.min(arrival).alias("first"))
+             .orderBy("first", "batch"))
+    return [str(r["batch"]) for r in order.collect()]
