@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldwork.functions.geo import FIXED_POINT, planar_distance, radius_feet
+from fieldwork.functions.geo import FEET_PER_METRE, FIXED_POINT, planar_distance, radius_feet
 from fieldwork.sources.incidents import has_latlon, one_per_line_id
 
 # Category of the distance and map jobs.
@@ -29,10 +29,24 @@ def of_categories(categories: Sequence[str]) -> Column:
     return category_key().isin(*sorted({c.lower() for c in categories}))
 
 
-def within_radius(center: tuple[float, float], radius_m: float | str | Column) -> Column:
+def near(center: tuple[float, float], radius_m: float | str | Column,
+         units_per_m: float = FEET_PER_METRE) -> Column:
     """True when x and y are numbers and the record lies within the radius (metres) of ``center``."""
     distance = planar_distance("x", "y", center[0], center[1])
-    return F.col("x").isNotNull() & F.col("y").isNotNull() & (distance <= radius_feet(radius_m))
+    return (F.col("x").isNotNull() & F.col("y").isNotNull()
+            & (distance <= radius_feet(radius_m, units_per_m)))
+
+
+def filter_categories(df: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Rows whose category equals one of ``categories``, ignoring case, whole field, no trimming."""
+    return df.where(of_categories(categories))
+
+
+def within_radius(df: DataFrame, center: tuple[float, float], radius_m: float,
+                  units_per_m: float = FEET_PER_METRE) -> DataFrame:
+    """Rows within ``radius_m`` metres of ``center`` (planar, boundary included); rows without
+    numeric ``x`` and ``y`` are left out."""
+    return df.where(near(center, radius_m, units_per_m))
 
 
 def with_distance(records: DataFrame, center: tuple[float, float] = FIXED_POINT,
@@ -57,7 +71,7 @@ def category_count(records: DataFrame, categories: Sequence[str], label: str) ->
 def radius_count(records: DataFrame, categories: Sequence[str], center: tuple[float, float],
                  radius_m: float, label: str) -> DataFrame:
     """Count of the records of ``categories`` within ``radius_m`` metres of ``center``."""
-    chosen = records.where(of_categories(categories) & within_radius(center, radius_m)).select("line_id")
+    chosen = records.where(of_categories(categories) & near(center, radius_m)).select("line_id")
     return labelled_count(one_per_line_id(chosen), label)
 
 
@@ -78,7 +92,7 @@ def monthly_category_counts(records: DataFrame) -> DataFrame:
 def incidents_within(records: DataFrame, categories: Sequence[str], center: tuple[float, float],
                      radius_m: float) -> DataFrame:
     """``line_id, category, distance_ft`` of every record of ``categories`` within the radius."""
-    chosen = records.where(of_categories(categories) & within_radius(center, radius_m))
+    chosen = records.where(of_categories(categories) & near(center, radius_m))
     distinct = one_per_line_id(chosen.select("line_id", "category", "x", "y"))
     return with_distance(distinct, center).select("line_id", "category", "distance_ft")
 
@@ -86,7 +100,7 @@ def incidents_within(records: DataFrame, categories: Sequence[str], center: tupl
 def radius_category_breakdown(records: DataFrame, center: tuple[float, float], radius_m: float
                               ) -> DataFrame:
     """``category, n``: records per lower-cased category within the radius."""
-    chosen = records.where(within_radius(center, radius_m)).select("line_id", "category")
+    chosen = records.where(near(center, radius_m)).select("line_id", "category")
     return category_counts(chosen)
 
 

@@ -30,7 +30,9 @@ def _slices(pairs: DataFrame, by: Sequence[str], pair_col: str, slices: int | No
 
 def _assemble(slices: DataFrame, by: Sequence[str]) -> DataFrame:
     parts = F.array_sort(F.collect_list(F.struct("slice", "text", "placemarks")))
-    grouped = slices.groupBy(*by).agg(F.sum("n").alias("n_points"), parts.alias("parts"))
+    # Grouping by a literal when there are no keys gives no row, not an empty document, for no input.
+    keys = [F.col(c) for c in by] or [F.lit(1).alias("_all")]
+    grouped = slices.groupBy(*keys).agg(F.sum("n").alias("n_points"), parts.alias("parts"))
     return grouped.select(
         *by, F.col("n_points").cast("long").alias("n_points"),
         F.array_join(F.transform("parts", lambda p: p["text"]), " ").alias("coordinates"),
@@ -47,7 +49,7 @@ def _name(name: str | Column) -> Column:
     return F.lit(name) if isinstance(name, str) else name
 
 
-def polygon_documents(pairs: DataFrame, name: str | Column, by: Sequence[str] = (),
+def kml_polygon(pairs: DataFrame, name: str | Column, by: Sequence[str] = (),
                       pair_col: str = "coordinates", slices: int | None = None) -> DataFrame:
     """``*by, n_points, coordinates, kml``: one polygon document per group, its ring the sorted pairs
     joined by spaces (not closed). No row for a group without pairs. ``name`` may be a column of the
@@ -57,7 +59,7 @@ def polygon_documents(pairs: DataFrame, name: str | Column, by: Sequence[str] =
                         polygon_document(_name(name), F.col("coordinates")).alias("kml"))
 
 
-def points_documents(pairs: DataFrame, name: str | Column, by: Sequence[str] = (),
+def kml_points(pairs: DataFrame, name: str | Column, by: Sequence[str] = (),
                      pair_col: str = "coordinates", slices: int | None = None) -> DataFrame:
     """``*by, n_points, coordinates, kml``: one point document per group, a placemark per pair in
     ascending order. No row for a group without pairs."""

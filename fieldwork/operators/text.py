@@ -163,6 +163,55 @@ def search_lines(lines: DataFrame, term: str, line_col: str = "line") -> DataFra
     return lines.where(contains_literal(line_col, strip_term(term)))
 
 
+def filter_tokens(tokens_df: DataFrame, needle: str, token_col: str = "token") -> DataFrame:
+    """Token rows whose lower-case form contains the lower-case needle; spelling kept."""
+    return tokens_df.where(contains_ignoring_case(token_col, needle))
+
+
+def filter_letters(symbols_df: DataFrame, symbol_col: str = "symbol") -> DataFrame:
+    """Symbol rows that are ASCII letters."""
+    return symbols_df.where(is_letter(symbol_col))
+
+
+def _one_count(lines: DataFrame, name: str, line_col: str) -> DataFrame:
+    return corpus_profile(lines, line_col).select(name)
+
+
+def line_count(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """``n_lines``: lines, blank ones included (one row, 0 for no input)."""
+    return lines.agg(F.count(F.lit(1)).alias("n_lines"))
+
+
+def word_count(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """``n_words``: word occurrences (one row)."""
+    return lines.agg(F.coalesce(F.sum(F.size(words(line_col))), F.lit(0)).cast("long").alias("n_words"))
+
+
+def symbol_count_total(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """``n_symbols``: sum over lines of max(code-point length, 1) (one row)."""
+    return lines.agg(F.coalesce(F.sum(symbol_count(line_col)), F.lit(0)).cast("long").alias("n_symbols"))
+
+
+def distinct_word_count(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """``n_distinct_words``: exact, case-sensitive vocabulary size (one row)."""
+    return _one_count(lines, "n_distinct_words", line_col)
+
+
+def distinct_symbol_count(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """``n_distinct_symbols``: distinct code points, plus one for a blank line (one row)."""
+    return _one_count(lines, "n_distinct_symbols", line_col)
+
+
+def distinct_letter_count(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """``n_distinct_letters``: distinct ASCII letters present, at most 52 (one row)."""
+    return _one_count(lines, "n_distinct_letters", line_col)
+
+
+def distinct_matching_tokens(lines: DataFrame, needle: str, line_col: str = "line") -> DataFrame:
+    """``token``: distinct tokens whose lower-case form contains the lower-case needle."""
+    return matching_tokens(lines, needle, line_col)
+
+
 def matching_tokens(lines: DataFrame, needle: str, line_col: str = "line") -> DataFrame:
     """``token``: distinct tokens whose lower-case form contains the lower-case needle."""
     all_tokens = lines.select(F.explode(tokens(line_col)).alias("token"))

@@ -8,7 +8,7 @@ the job; rows sharing a ``line_id`` are one record delivered again.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A whole field that is a decimal number: optional sign, digits, optional point and digits.
@@ -91,3 +91,29 @@ def has_xy(records: DataFrame) -> Column:
 
 def has_latlon(records: DataFrame | None = None) -> Column:
     return (F.coalesce(F.col("lat"), F.lit("")) != "") & (F.coalesce(F.col("lon"), F.lit("")) != "")
+
+
+def fail_on(df: DataFrame, bad: Column, message: str) -> DataFrame:
+    """Keep every row, but fail the task on the first row where ``bad`` holds.
+
+    The check sits in a filter, so column pruning cannot drop it.
+    """
+    return df.where(F.when(bad, F.raise_error(F.lit(message))).otherwise(F.lit(True)))
+
+
+def read_incidents(spark: SparkSession, path: str, on_malformed: str = "fail") -> DataFrame:
+    """Tab-separated incident text files as typed records ``x, y, category, lat, lon``.
+
+    A line with fewer than five fields is malformed: ``on_malformed='fail'`` stops the job on it (the
+    original jobs' behaviour), ``'drop'`` leaves it out. Unparsable coordinates become null.
+    """
+    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    fields = F.split(F.col("line"), "\t", -1)
+    if on_malformed == "fail":
+        lines = fail_on(lines, F.size(fields) < 5, "incident line with fewer than 5 fields")
+    elif on_malformed != "drop":
+        raise ValueError("on_malformed must be 'fail' or 'drop'")
+    usable = lines.where(F.size(fields) >= 5)
+    return usable.select(_decimal(_field(fields, 0)).alias("x"), _decimal(_field(fields, 1)).alias("y"),
+                         _field(fields, 4).alias("category"), _field(fields, 7).alias("lat"),
+                         _field(fields, 8).alias("lon"))

@@ -22,6 +22,11 @@ def key_value_text(key: str | Column, value: str | Column | None = None) -> Colu
     return F.concat(key_col, F.lit("\t"), value_col)
 
 
+def sort_by_key(df: DataFrame, key: str) -> DataFrame:
+    """Order rows by ``key`` in UTF-8 byte order (Spark's binary string order)."""
+    return df.orderBy(F.col(key))
+
+
 def write_key_values(df: DataFrame, path: str, key: str, value: str | None = None,
                      sort: bool = True) -> None:
     """Write ``key<TAB>value`` lines to a new folder, refusing a folder that already exists.
@@ -29,7 +34,7 @@ def write_key_values(df: DataFrame, path: str, key: str, value: str | None = Non
     With ``sort`` the lines are in ascending UTF-8 byte order of the key across the part files, in
     part-file name order (a range-partitioned sort, not a single task).
     """
-    out = df.orderBy(F.col(key)) if sort else df
+    out = sort_by_key(df, key) if sort else df
     (out.select(key_value_text(key, value).alias("value"))
         .write.mode("errorifexists").option("lineSep", "\n").text(path))
 

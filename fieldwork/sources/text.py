@@ -25,3 +25,12 @@ def split_documents(files: DataFrame, body_col: str = "body", id_cols: tuple[str
     """
     exploded = files.select(*id_cols, F.posexplode(body_lines(F.col(body_col))).alias("pos", "line"))
     return exploded.select(*id_cols, (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+
+
+def split_lines(df: DataFrame, col: str = "text") -> DataFrame:
+    """Replace a column holding whole documents by one row per line (``line``), other columns kept.
+
+    Lines end at LF, CR or CRLF and a final ending adds no row, as when the text is read as lines.
+    """
+    others = [c for c in df.columns if c != col]
+    return df.select(*others, F.explode(body_lines(F.col(col))).alias("line"))

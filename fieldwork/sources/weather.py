@@ -8,7 +8,7 @@ with a malformed temperature is set aside with a reason instead of failing the j
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The missing-reading sentinel and the accepted quality codes.
@@ -63,3 +63,29 @@ def weather_rejects(lines: DataFrame) -> DataFrame:
     """Malformed lines, one per ``line_id``, with reason ``short`` or ``bad_temperature``."""
     df = with_reason(lines).where(F.col("reason").isNotNull())
     return df.select("line_id", "source_file", "reason", "line").dropDuplicates(["line_id"])
+
+
+def read_weather(spark: SparkSession, path: str, on_malformed: str = "fail") -> DataFrame:
+    """Fixed-width weather text files as ``year, temperature, quality`` readings.
+
+    A malformed line (short, or a temperature that is not a sign or digit and four digits) stops the
+    job with ``on_malformed='fail'``, the original jobs' behaviour, or is left out with ``'drop'``.
+    """
+    from fieldwork.sources.incidents import fail_on
+
+    lines = with_reason(spark.read.text(path).withColumnRenamed("value", "line"))
+    if on_malformed == "fail":
+        lines = fail_on(lines, F.col("reason").isNotNull(), "malformed weather line")
+    elif on_malformed != "drop":
+        raise ValueError("on_malformed must be 'fail' or 'drop'")
+    text = F.col("_text")
+    return lines.where(F.col("reason").isNull()).select(
+        F.substring(text, 16, 4).alias("year"),
+        F.substring(text, 88, 5).try_cast("int").alias("temperature"),
+        F.substring(text, 93, 1).alias("quality"))
+
+
+def valid_readings(df: DataFrame, missing: int = MISSING_TEMPERATURE,
+                   qualities: str | tuple[str, ...] = ACCEPTED_QUALITIES) -> DataFrame:
+    """Readings that are not the missing sentinel and carry an accepted quality code."""
+    return df.where((F.col("temperature") != missing) & F.col("quality").isin(*list(qualities)))
