@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldwork.sources.incidents import one_per_line_id
 from fieldwork.sources.weather import ACCEPTED_QUALITIES, MISSING_TEMPERATURE
 
 
@@ -51,7 +52,7 @@ def coldest_readings(readings: DataFrame, by: str = "year") -> DataFrame:
 
 def quality_summary(readings: DataFrame) -> DataFrame:
     """``year, quality, n, n_missing, accepted_code`` over well-formed readings, one per line id."""
-    distinct = readings.select("line_id", "year", "quality", "temperature").dropDuplicates(["line_id"])
+    distinct = one_per_line_id(readings.select("line_id", "year", "quality", "temperature"))
     return (distinct.groupBy("year", "quality")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.count_if(F.col("temperature") == MISSING_TEMPERATURE).cast("long").alias("n_missing"))
@@ -81,7 +82,7 @@ def temperature_quantiles(readings: DataFrame, quantiles: Sequence[float] = (0.1
     ``percentile_approx`` keeps a bounded-size quantile summary per group (relative rank error about
     1/accuracy), merged across tasks, instead of sorting each year's readings.
     """
-    distinct = accepted(readings).select("line_id", "year", "temperature").dropDuplicates(["line_id"])
+    distinct = one_per_line_id(accepted(readings).select("line_id", "year", "temperature"))
     summary = distinct.groupBy("year").agg(
         F.count(F.lit(1)).alias("n_readings"),
         F.percentile_approx("temperature", list(quantiles), accuracy).alias("q"))

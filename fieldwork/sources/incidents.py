@@ -66,12 +66,14 @@ def parse_incident_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def one_per_line_id(df: DataFrame) -> DataFrame:
-    """Keep one row per ``line_id``; rows sharing a line id are identical copies.
+    """Keep one row per ``line_id``.
 
-    Runs as an aggregation with a map-side partial step, so a line id delivered many times is
-    reduced inside each task before anything is shuffled.
+    Rows sharing a line id are identical copies, and every other column is derived from the row, so
+    removing repeated rows keeps exactly one row per line id. ``distinct`` runs as a hash aggregation
+    with a map-side partial step: a line id delivered many times is reduced inside each task before
+    anything is shuffled. Select only the columns a job needs first, so only those are shuffled.
     """
-    return df.dropDuplicates(["line_id"])
+    return df.distinct()
 
 
 def parse_incidents(lines: DataFrame) -> DataFrame:

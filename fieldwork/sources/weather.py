@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldwork.sources.incidents import fail_on, one_per_line_id
+
 # The missing-reading sentinel and the accepted quality codes.
 MISSING_TEMPERATURE = 9999
 ACCEPTED_QUALITIES = ("0", "1", "4", "5", "9")
@@ -51,7 +53,7 @@ def parse_weather_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def parse_weather(lines: DataFrame) -> DataFrame:
     """The typed readings table: one row per well-formed ``line_id``."""
-    return parse_weather_lines(lines).dropDuplicates(["line_id"]).select(*READING_COLUMNS)
+    return one_per_line_id(parse_weather_lines(lines).select(*READING_COLUMNS))
 
 
 def accepted_readings(lines: DataFrame) -> DataFrame:
@@ -62,7 +64,7 @@ def accepted_readings(lines: DataFrame) -> DataFrame:
 def weather_rejects(lines: DataFrame) -> DataFrame:
     """Malformed lines, one per ``line_id``, with reason ``short`` or ``bad_temperature``."""
     df = with_reason(lines).where(F.col("reason").isNotNull())
-    return df.select("line_id", "source_file", "reason", "line").dropDuplicates(["line_id"])
+    return one_per_line_id(df.select("line_id", "source_file", "reason", "line"))
 
 
 def read_weather(spark: SparkSession, path: str, on_malformed: str = "fail") -> DataFrame:
@@ -71,8 +73,6 @@ def read_weather(spark: SparkSession, path: str, on_malformed: str = "fail") ->
     A malformed line (short, or a temperature that is not a sign or digit and four digits) stops the
     job with ``on_malformed='fail'``, the original jobs' behaviour, or is left out with ``'drop'``.
     """
-    from fieldwork.sources.incidents import fail_on
-
     lines = with_reason(spark.read.text(path).withColumnRenamed("value", "line"))
     if on_malformed == "fail":
         lines = fail_on(lines, F.col("reason").isNotNull(), "malformed weather line")
