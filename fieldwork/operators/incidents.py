@@ -29,12 +29,23 @@ def of_categories(categories: Sequence[str]) -> Column:
     return category_key().isin(*sorted({c.lower() for c in categories}))
 
 
+def _box(center: tuple[float, float], radius_m: float, units_per_m: float) -> Column:
+    """A square around the circle, padded so rounding can never exclude a point inside it. On a
+    Parquet table with ``x`` and ``y`` columns these range tests reach the scan as pushed filters and
+    skip row groups whose statistics lie outside the square."""
+    reach = radius_m * units_per_m * (1 + 1e-9) + 1e-6
+    return (F.col("x").between(center[0] - reach, center[0] + reach)
+            & F.col("y").between(center[1] - reach, center[1] + reach))
+
+
 def near(center: tuple[float, float], radius_m: float | str | Column,
          units_per_m: float = FEET_PER_METRE) -> Column:
     """True when x and y are numbers and the record lies within the radius (metres) of ``center``."""
     distance = planar_distance("x", "y", center[0], center[1])
-    return (F.col("x").isNotNull() & F.col("y").isNotNull()
-            & (distance <= radius_feet(radius_m, units_per_m)))
+    cond = F.col("x").isNotNull() & F.col("y").isNotNull()
+    if isinstance(radius_m, (int, float)):
+        cond = cond & _box(center, float(radius_m), units_per_m)
+    return cond & (distance <= radius_feet(radius_m, units_per_m))
 
 
 def filter_categories(df: DataFrame, categories: Sequence[str]) -> DataFrame:

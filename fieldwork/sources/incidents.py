@@ -78,7 +78,7 @@ def one_per_line_id(df: DataFrame) -> DataFrame:
 
 def parse_incidents(lines: DataFrame) -> DataFrame:
     """The typed incident table: one row per usable ``line_id``."""
-    return one_per_line_id(parse_incident_lines(lines)).select(*RECORD_COLUMNS)
+    return one_per_line_id(parse_incident_lines(lines).select(*RECORD_COLUMNS))
 
 
 def incident_rejects(lines: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ UNIT = [
 def unit_lines():
     rows = [(100, "b0.tsv", HEADER, at(0))]
     rows += [(101 + i, "b0.tsv", incident_line(*r), at(i + 1)) for i, r in enumerate(UNIT)]
-    rows += [(101, "b1.tsv", incident_line(*UNIT[0]), at(1))]           # delivered twice
+    rows += [(101, "b0.tsv", incident_line(*UNIT[0]), at(1))]           # delivered twice
     rows += [(200, "b1.tsv", "1\t2\t3\t4", at(20)), (201, "b1.tsv", "", at(21))]  # short lines
     rows += [(202, "b1.tsv", "\t".join([CX, CY, "bad", "-", "ROBBERY ", "-", "-", "", "-79.95"]), at(22))]
     return rows
@@ -164,3 +164,14 @@ def test_monthly_counts_use_occurrence(spark, scratch):
     folder = write_tables(spark, scratch, incident_lines=rows)
     got = sorted((str(r["month"]), r["category"], r["n"]) for r in jobs.monthly_category_counts(spark, folder).collect())
     assert got == [("2014-05-01", "theft", 1), ("2014-06-01", "theft", 1)]
+
+
+def test_radius_filter_reaches_parquet_scan(spark, unit_dir, scratch):
+    typed = os.path.join(scratch, "typed")
+    jobs.parse_incidents(spark, unit_dir, typed, os.path.join(scratch, "rejects"))
+    chosen = ops.within_radius(spark.read.parquet(typed), (1354326.897, 411447.7828), 350.0)
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    pushed = plan.split("PushedFilters: [", 1)[1]
+    assert "GreaterThanOrEqual(x," in pushed and "LessThanOrEqual(x," in pushed
+    assert sorted(r["line_id"] for r in chosen.collect()) == [101, 102, 103, 104, 106, 108, 202]
+    assert jobs.parse_incidents(spark, unit_dir).groupBy("line_id").count().where("count > 1").count() == 0
