@@ -1,7 +1,7 @@
 """KML map documents built from ``lon,lat`` pairs.
 
 A document lists its pairs in ascending UTF-8 order. The pairs are range-partitioned on
-(group, pair) so each task sorts and joins only its own slice; a slice is then one string, and a
+(group, pair, line id) so each task sorts and joins only its own slice; a slice is then one string, and a
 group's document is the concatenation of its slices in range order. No task sorts a whole group's
 list, and the only value of a group's full size is the document itself.
 """
@@ -19,7 +19,11 @@ from fieldwork.functions.kml import point_placemark, points_document, polygon_do
 def _slices(pairs: DataFrame, by: Sequence[str], pair_col: str, slices: int | None) -> DataFrame:
     spark = pairs.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = pairs.select(*by, F.col(pair_col).alias("pair")).repartitionByRange(n, *by, "pair")
+    # A line id after the pair spreads many equal pairs (one busy location) over several slices;
+    # equal pairs are the same text, so their order inside the document does not matter.
+    tiebreak = ["line_id"] if "line_id" in pairs.columns else []
+    ranged = (pairs.select(*by, F.col(pair_col).alias("pair"), *tiebreak)
+              .repartitionByRange(n, *by, "pair", *tiebreak))
     sliced = ranged.withColumn("slice", F.spark_partition_id())
     ordered = F.array_sort(F.collect_list("pair"))
     return sliced.groupBy(*by, "slice").agg(

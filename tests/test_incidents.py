@@ -132,6 +132,16 @@ def test_documents_do_not_depend_on_partitioning(spark):
     assert one["kml"] == many["kml"] and one["n_points"] == 500
 
 
+def test_busy_location_spreads_over_slices(spark):
+    pairs = spark.createDataFrame([(i, "-79.9500,40.4400" if i % 3 else f"-79.{i:04d},40.0000")
+                                   for i in range(3000)], "line_id long, coordinates string")
+    slices = kml._slices(pairs, (), "coordinates", 8)
+    assert slices.count() > 2
+    one = kml.kml_polygon(pairs, "n", slices=1).first()
+    many = kml.kml_polygon(pairs, "n", slices=8).first()
+    assert one["coordinates"] == many["coordinates"] and many["n_points"] == 3000
+
+
 def test_names_are_escaped(spark, unit_dir):
     docs = {r["area_id"]: r for r in maps.kml_polygon_by_area(spark, unit_dir).collect()}
     assert set(docs) == {1, 2}
