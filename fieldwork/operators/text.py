@@ -17,8 +17,10 @@ from fieldwork.functions.text import (
     contains_literal,
     is_letter,
     strip_term,
-    symbol_count,
     symbols,
+)
+from fieldwork.functions.text import (
+    symbol_count as line_symbols,
     tokens,
     words,
 )
@@ -108,7 +110,7 @@ def corpus_profile(lines: DataFrame, line_col: str = "line", by: Sequence[str] =
     """
     line = F.col(line_col)
     zero = F.lit(0)
-    stats = F.array(_entry("#", F.lit(""), F.lit(1), F.size(words(line)), symbol_count(line)))
+    stats = F.array(_entry("#", F.lit(""), F.lit(1), F.size(words(line)), line_symbols(line)))
     word_set = F.transform(F.array_distinct(words(line)),
                            lambda w: _entry("w", w, zero, zero, zero))
     symbol_set = F.transform(F.array_distinct(symbols(line)),
@@ -145,7 +147,7 @@ def document_profile(files: DataFrame, body_col: str = "body", id_cols: Sequence
                                       lambda s: (s != "") & (s != "\r") & (s != "\n")))
     has_blank = F.exists(body_line_array, lambda l: l == "")
     n_symbols = F.aggregate(body_line_array, F.lit(0).cast("long"),
-                            lambda acc, l: acc + symbol_count(l))
+                            lambda acc, l: acc + line_symbols(l))
     return files.select(
         *id_cols,
         F.size(body_line_array).cast("long").alias("n_lines"),
@@ -187,9 +189,9 @@ def word_count(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.agg(F.coalesce(F.sum(F.size(words(line_col))), F.lit(0)).cast("long").alias("n_words"))
 
 
-def symbol_count_total(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def symbol_count(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """``n_symbols``: sum over lines of max(code-point length, 1) (one row)."""
-    return lines.agg(F.coalesce(F.sum(symbol_count(line_col)), F.lit(0)).cast("long").alias("n_symbols"))
+    return lines.agg(F.coalesce(F.sum(line_symbols(line_col)), F.lit(0)).cast("long").alias("n_symbols"))
 
 
 def distinct_word_count(lines: DataFrame, line_col: str = "line") -> DataFrame:

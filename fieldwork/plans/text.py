@@ -40,6 +40,36 @@ def line_search(spark: SparkSession, data_dir: str, term: str = DEFAULT_TERM) ->
     return hits
 
 
+def line_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``n_lines`` of the corpus."""
+    return text.line_count(_lines(spark, data_dir))
+
+
+def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``n_words`` of the corpus."""
+    return text.word_count(_lines(spark, data_dir))
+
+
+def distinct_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``n_distinct_words`` of the corpus."""
+    return text.distinct_word_count(_lines(spark, data_dir))
+
+
+def symbol_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``n_symbols`` of the corpus."""
+    return text.symbol_count(_lines(spark, data_dir))
+
+
+def distinct_symbol_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``n_distinct_symbols`` of the corpus."""
+    return text.distinct_symbol_count(_lines(spark, data_dir))
+
+
+def distinct_letter_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``n_distinct_letters`` of the corpus."""
+    return text.distinct_letter_count(_lines(spark, data_dir))
+
+
 def symbol_frequencies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """``symbol, n`` for every code point; also written as ``symbol<TAB>n`` sorted by UTF-8 bytes
     into ``output``, which must not exist yet."""

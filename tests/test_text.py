@@ -34,7 +34,7 @@ def test_single_counts_match_profile(spark):
     assert ops.line_count(lines).first()[0] == 9
     assert ops.word_count(lines).first()[0] == 13
     assert ops.distinct_word_count(lines).first()[0] == 12
-    assert ops.symbol_count_total(lines).first()[0] == 51
+    assert ops.symbol_count(lines).first()[0] == 51
     assert ops.distinct_symbol_count(lines).first()[0] == 39
     assert ops.distinct_letter_count(lines).first()[0] == 35
 
