@@ -28,7 +28,7 @@ def area_keys(areas: DataFrame) -> DataFrame:
     return exploded
 
 
-def join_small(big: DataFrame, small: DataFrame, on: str, max_rows: int) -> DataFrame:
+def join_small(big: DataFrame, small: DataFrame, on: str | list[str], max_rows: int) -> DataFrame:
     """Inner equi-join that broadcasts ``small`` only after counting it below ``max_rows``."""
     if small.count() <= max_rows:
         return big.join(F.broadcast(small), on=on, how="inner")

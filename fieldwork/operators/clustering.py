@@ -86,7 +86,8 @@ def _neighbour_offsets(reach: int) -> list[tuple[int, int]]:
 def _cell_links(cells: DataFrame, link: float, side: float) -> DataFrame:
     """``a, b`` node pairs (cell ids) with at least one pair of points within ``link``."""
     reach = int(math.floor(link / side)) + 1
-    positions = cells.select("node", "cx", "cy", "x", "y").distinct()
+    positions = materialize(cells.select("node", "cx", "cy", "x", "y").distinct(),
+                            fresh_dir(cells.sparkSession, "proximity-positions"))
     offsets = F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
                                   for dx, dy in _neighbour_offsets(reach)]))
     probes = (positions.select("node", "cx", "cy", "x", "y", offsets.alias("o"))
@@ -127,20 +128,33 @@ def connected_labels(edges: DataFrame, nodes: DataFrame, max_rounds: int = 200)
     return labels
 
 
-def proximity_clusters(points: DataFrame, link: float = 25.0) -> DataFrame:
+def proximity_clusters(points: DataFrame, link: float = 25.0,
+                       max_broadcast_cells: int = 1_000_000) -> DataFrame:
     """``line_id, cluster_id, cluster_size``: chains of points within ``link`` of each other.
 
     ``cluster_id`` is the smallest line id of the chain. Points at the same position (for example the
-    same record under two line ids) are at distance 0 and always linked.
+    same record under two line ids) are at distance 0 and always linked. All graph work runs on
+    per-cell and per-position aggregates, so a location holding a large share of the points adds one
+    partial row per task, not a hot join key; points meet the per-cell result in one final join,
+    broadcast when a count shows the cells are few.
     """
+    from fieldwork.operators.areas import join_small
+
     spark = points.sparkSession
     # Cell side below link / sqrt(2): any two points of one cell are closer than ``link``.
     side = link / math.sqrt(2.0) * 0.999
     cells = _cells(points.select("line_id", "x", "y"), side)
-    node_of_cell = cells.groupBy("cx", "cy").agg(F.min("line_id").alias("node"))
-    cells = materialize(cells.join(node_of_cell, ["cx", "cy"]), fresh_dir(spark, "proximity-cells"))
-    links = _cell_links(cells, link, side)
-    labels = connected_labels(links, node_of_cell.select("node"))
-    labelled = cells.join(labels, "node").select("line_id", F.col("label").alias("cluster_id"))
-    sizes = labelled.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labelled.join(sizes, "cluster_id").select("line_id", "cluster_id", "cluster_size")
+    per_cell = materialize(cells.groupBy("cx", "cy").agg(F.min("line_id").alias("node"),
+                                                         F.count(F.lit(1)).alias("n")),
+                           fresh_dir(spark, "proximity-cells"))
+    positions = cells.select("cx", "cy", "x", "y").distinct().join(per_cell.select("cx", "cy", "node"),
+                                                                  ["cx", "cy"])
+    labels = connected_labels(_cell_links(positions, link, side), per_cell.select("node"))
+    cell_labels = per_cell.join(labels, "node")
+    sizes = cell_labels.groupBy("label").agg(F.sum("n").alias("cluster_size"))
+    cell_info = (cell_labels.join(sizes, "label")
+                 .select("cx", "cy", F.col("label").alias("cluster_id"),
+                         F.col("cluster_size").cast("long").alias("cluster_size")))
+    cell_info = materialize(cell_info, fresh_dir(spark, "proximity-cell-labels"))
+    return join_small(cells, cell_info, ["cx", "cy"], max_broadcast_cells).select(
+        "line_id", "cluster_id", "cluster_size")
