@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from fieldwork.plans.incremental import IDS_SCHEMA, MINIMA_SCHEMA, lowered_minima
+from fieldwork.plans.incremental import MINIMA_SCHEMA, lowered_minima
 from fieldwork.sources import weather as src
 from fieldwork.sources.store import BatchStore
 from fieldwork.streaming.sources import WEATHER_LINES, arriving, run
@@ -22,18 +22,15 @@ REJECTS_SCHEMA = StructType([StructField("line_id", LongType()), StructField("so
 def yearly_min_temperature(spark: SparkSession, landing: str, store_dir: str, checkpoint: str,
                            trigger_once: bool = True):
     store = BatchStore(spark, store_dir)
-    lines = arriving(spark, landing, WEATHER_LINES)
+    # Repeated line ids are dropped by the stream's state, so rejects are written once per line id.
+    lines = arriving(spark, landing, WEATHER_LINES).dropDuplicates(["line_id"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         unit = f"epoch-{batch_id:012d}"
         if store.is_committed(unit):
             return
-        rejected = store.read("reject_ids", IDS_SCHEMA)
-        rejects = src.weather_rejects(batch).join(rejected, "line_id", "left_anti")
-        current = store.read("minima", MINIMA_SCHEMA)
-        minima = lowered_minima(current, batch)
-        store.commit(unit, parts={"rejects": rejects, "reject_ids": rejects.select("line_id")},
-                     versions={"minima": minima})
+        minima = lowered_minima(store.read("minima", MINIMA_SCHEMA), batch)
+        store.commit(unit, parts={"rejects": src.weather_rejects(batch)}, versions={"minima": minima})
 
     writer = lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return run(writer, trigger_once)
