@@ -9,21 +9,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldwork.functions.text import (
+    body_lines,
     contains_ignoring_case,
     contains_literal,
     is_letter,
     strip_term,
     symbols,
-)
-from fieldwork.functions.text import (
-    symbol_count as line_symbols,
     tokens,
     words,
 )
+from fieldwork.functions.text import symbol_count as line_symbols
 
 PROFILE_COLUMNS = ("n_lines", "n_words", "n_distinct_words", "n_symbols", "n_distinct_symbols",
                    "n_distinct_letters")
@@ -89,8 +88,7 @@ def top_words(lines: DataFrame, k: int = 100, line_col: str = "line") -> DataFra
     return ranked.select("rank", "word", "n")
 
 
-def _rank_window():
-    from pyspark.sql import Window
+def _rank_window() -> Window:
     return Window.orderBy(F.col("n").desc(), F.col("word").asc())
 
 
@@ -138,8 +136,6 @@ def document_profile(files: DataFrame, body_col: str = "body", id_cols: Sequence
     A body is one row, so everything is computed inside the row with array functions: no shuffle.
     Words never cross a line ending, so the words of a body are the words of its lines.
     """
-    from fieldwork.functions.text import body_lines
-
     body = F.col(body_col)
     body_line_array = body_lines(body)
     body_words = words(body)

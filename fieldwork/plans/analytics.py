@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.operators import sketches
-from fieldwork.plans._common import table
+from fieldwork.operators import classify, sketches
+from fieldwork.operators import incidents as ops
+from fieldwork.operators.clustering import kmeans, proximity_clusters
+from fieldwork.plans._common import output_dir, table
+from fieldwork.plans.incidents import records
+from fieldwork.sources.incidents import one_per_line_id
 from fieldwork.sources.tables import fresh_dir, materialize
 
 # Misra-Gries counters per task: the count error is at most W / (k + 1), here under 0.1% of W.
@@ -32,10 +36,6 @@ def approx_top_words(spark: SparkSession, data_dir: str, k: int = TOP_WORD_COUNT
 
 def _assault_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aggravated assaults with numeric coordinates, one per line id: ``line_id, x, y``."""
-    from fieldwork.operators import incidents as ops
-    from fieldwork.plans.incidents import records
-    from fieldwork.sources.incidents import one_per_line_id
-
     recs = records(spark, data_dir)
     chosen = recs.where(ops.of_categories([ops.AGGRAVATED_ASSAULT])
                         & F.col("x").isNotNull() & F.col("y").isNotNull())
@@ -45,15 +45,11 @@ def _assault_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_hotspots_kmeans(spark: SparkSession, data_dir: str, k: int = 8,
                              max_rounds: int = 100) -> DataFrame:
     """``cluster, center_x, center_y, n``: k-means centres of aggravated-assault locations."""
-    from fieldwork.operators.clustering import kmeans
-
     return kmeans(_assault_points(spark, data_dir), k, max_rounds)
 
 
 def incident_proximity_clusters(spark: SparkSession, data_dir: str, link_ft: float = 25.0) -> DataFrame:
     """``line_id, cluster_id, cluster_size``: chains of aggravated assaults within ``link_ft`` feet."""
-    from fieldwork.operators.clustering import proximity_clusters
-
     return proximity_clusters(_assault_points(spark, data_dir), link_ft)
 
 
@@ -65,9 +61,6 @@ def file_genre_classifier(spark: SparkSession, data_dir: str, model_dir: str | N
                           predictions_dir: str | None = None) -> DataFrame:
     """Train on labelled uploads outside the hold-out, save the model, predict every unlabelled upload
     into ``predictions_dir``, and return ``file_id, genre, predicted_genre`` for the held-out ones."""
-    from fieldwork.operators import classify
-    from fieldwork.plans._common import output_dir
-
     files = table(spark, data_dir, "text_files")
     labelled = files.where(F.col("genre").isNotNull())
     held_out = F.col("file_id") % HOLDOUT_MODULUS == 0

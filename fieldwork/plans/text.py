@@ -161,15 +161,11 @@ def multi_term_line_search(spark: SparkSession, data_dir: str) -> DataFrame:
         "term_id", "line_id")
 
 
-def _distinct_token_counts(lines: DataFrame) -> DataFrame:
-    return text.token_frequencies(lines)
-
-
 def multi_needle_token_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """``term_id, token`` for every stored token-mode request and each distinct token containing it,
     ignoring case; the needle is used as stored."""
     needles = _requests(spark, data_dir, "token").select("term_id", F.lower("term").alias("term"))
-    tokens = _distinct_token_counts(_lines(spark, data_dir)).select("token")
+    tokens = text.token_frequencies(_lines(spark, data_dir)).select("token")
     return search.term_matches(tokens, F.lower("token"), needles, ["token"]).select("term_id", "token")
 
 
@@ -184,7 +180,7 @@ def term_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                  .groupBy("term_id").agg(F.count(F.lit(1)).alias("n")))
     token_terms = requests.where(F.col("match_mode") == "token").select(
         "term_id", F.lower("term").alias("term"))
-    token_counts = _distinct_token_counts(lines)
+    token_counts = text.token_frequencies(lines)
     token_hits = (search.term_matches(token_counts, F.lower("token"), token_terms, ["n"])
                   .groupBy("term_id").agg(F.sum("n").alias("n")))
     hits = line_hits.unionByName(token_hits)
