@@ -28,9 +28,15 @@ def text_report(spark: SparkSession, data_dir: str, term: str = DEFAULT_TERM
     return text.corpus_profile(lines), hits
 
 
-def text_profile(spark: SparkSession, data_dir: str, term: str = DEFAULT_TERM) -> DataFrame:
-    """One row: lines, words, distinct words, symbols, distinct symbols and distinct letters."""
-    profile, _hits = text_report(spark, data_dir, term)
+def text_profile(spark: SparkSession, data_dir: str, term: str = DEFAULT_TERM,
+                 output: str | None = None) -> DataFrame:
+    """One row: lines, words, distinct words, symbols, distinct symbols and distinct letters.
+
+    In the same run the lines containing ``term`` are listed, as the interactive report does: they
+    are written as Parquet to ``output`` (a fresh work folder when not given).
+    """
+    profile, hits = text_report(spark, data_dir, term)
+    hits.write.mode("errorifexists").parquet(output_dir(spark, output, "text_report_hits"))
     return profile
 
 

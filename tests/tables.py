@@ -1,4 +1,8 @@
-"""Builders for small input tables written by the tests themselves."""
+"""Builders for small input tables written by the tests themselves.
+
+All rows are made up for the tests: the incident lines, addresses, coordinates and weather
+records describe no real events or stations.
+"""
 
 from __future__ import annotations
 

@@ -206,3 +206,11 @@ def test_letter_frequencies_consistent(spark):
     symbols = {r["symbol"]: r["n"] for r in ops.symbol_frequencies(lines).collect()}
     assert letters == {k: v for k, v in symbols.items() if len(k) == 1 and k.isascii() and k.isalpha()}
     assert ops.filter_letters(ops.split_symbols(lines)).select(F.countDistinct("symbol")).first()[0] == 35
+
+
+def test_text_profile_lists_hits_in_the_same_run(spark, scratch):
+    folder = write_tables(spark, scratch, text_lines=text_rows(["a station", "b", " nation "]))
+    out = os.path.join(scratch, "hits")
+    profile = jobs.text_profile(spark, folder, " tion\t", out)
+    assert profile.first()["n_lines"] == 3
+    assert sorted(r["line"] for r in spark.read.parquet(out).collect()) == [" nation ", "a station"]
