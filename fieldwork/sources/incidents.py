@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 DECIMAL_PATTERN = "^[+-]?[0-9]+(\\.[0-9]+)?$"
 # Occurrence time as written in field 2.
 OCCURRED_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
-OCCURRED_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 # The header line has 'X' in field 0 and 'OFFENSE' in field 4.
 HEADER_X = "X"
 HEADER_CATEGORY = "OFFENSE"
@@ -29,6 +28,18 @@ def _field(fields: Column, i: int) -> Column:
     return F.get(fields, i)
 
 
+def _wall_clock(text: Column) -> Column:
+    """``YYYY-MM-DDTHH:MM:SS`` as a timestamp without time zone; null for an impossible date.
+
+    Built from its fields, so no session time zone (and no daylight-saving gap) shifts the value.
+    """
+    def part(start: int, length: int) -> Column:
+        return F.substring(text, start, length).cast("int")
+
+    return F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
+                                    part(18, 2))
+
+
 def _decimal(field: Column) -> Column:
     return F.when(field.rlike(DECIMAL_PATTERN), field.try_cast("double"))
 
@@ -58,7 +69,7 @@ def parse_incident_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
              .withColumn("x", _decimal(_field(fields, 0)))
              .withColumn("y", _decimal(_field(fields, 1)))
              .withColumn("occurred", F.when(occurred_text.rlike(OCCURRED_PATTERN),
-                                            F.try_to_timestamp(occurred_text, F.lit(OCCURRED_FORMAT))))
+                                            _wall_clock(occurred_text)))
              .withColumn("category", _field(fields, 4))
              .withColumn("lat", _field(fields, 7))
              .withColumn("lon", _field(fields, 8)))
