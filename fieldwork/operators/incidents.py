@@ -153,3 +153,25 @@ def coordinate_pairs(records: DataFrame) -> DataFrame:
     """``line_id, category, coordinates`` for every record with a non-empty lat and lon."""
     chosen = records.where(has_latlon()).select("line_id", "category", "lat", "lon")
     return one_per_line_id(chosen).select("line_id", "category", coordinate_pair().alias("coordinates"))
+
+
+def arrival_lag(records: DataFrame, allowance_hours: float = 6.0, accuracy: int = 10000) -> DataFrame:
+    """Per lower-cased category, how long records take to arrive after they occur.
+
+    ``n`` records with an occurrence time, ``n_late`` of them arriving more than ``allowance_hours``
+    after occurring, approximate 50th, 90th and 99th percentiles of the delay in hours (bounded
+    summaries, rank error about 1/accuracy) and the largest delay. Delays are wall-clock differences,
+    so no time zone enters.
+    """
+    dated = records.where(F.col("occurred").isNotNull()).select(
+        "line_id", "category", "occurred", "received_at")
+    lag_hours = F.timestamp_diff("SECOND", F.col("occurred"), F.col("received_at")) / 3600.0
+    delays = one_per_line_id(dated).select(category_key().alias("category"), lag_hours.alias("lag"))
+    summary = delays.groupBy("category").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("lag") > allowance_hours).alias("n_late"),
+        F.percentile_approx("lag", [0.5, 0.9, 0.99], accuracy).alias("q"),
+        F.max("lag").alias("max_lag_hours"))
+    return summary.select("category", "n", F.col("n_late").cast("long").alias("n_late"),
+                          F.col("q")[0].alias("p50_lag_hours"), F.col("q")[1].alias("p90_lag_hours"),
+                          F.col("q")[2].alias("p99_lag_hours"), "max_lag_hours")

@@ -100,3 +100,8 @@ def coordinate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def radius_counts_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """``area_id, n`` for every stored map area with at least one counted record."""
     return area_ops.area_counts(records(spark, data_dir), table(spark, data_dir, "map_areas"))
+
+
+def incident_arrival_lag(spark: SparkSession, data_dir: str, allowance_hours: float = 6.0) -> DataFrame:
+    """Per category, arrival delays after occurrence: the basis for a stream's lateness allowance."""
+    return ops.arrival_lag(records(spark, data_dir), allowance_hours)

@@ -185,3 +185,26 @@ def test_radius_filter_reaches_parquet_scan(spark, unit_dir, scratch):
     assert "GreaterThanOrEqual(x," in pushed and "LessThanOrEqual(x," in pushed
     assert sorted(r["line_id"] for r in chosen.collect()) == [101, 102, 103, 104, 106, 108, 202]
     assert jobs.parse_incidents(spark, unit_dir).groupBy("line_id").count().where("count > 1").count() == 0
+
+
+def test_arrival_lag_against_brute_force(spark, data_root):
+    import math
+
+    data_dir = os.path.join(data_root, "odd")
+    got = {r["category"]: r for r in jobs.incident_arrival_lag(spark, data_dir).collect()}
+    recs = (jobs.records(spark, data_dir).where("occurred IS NOT NULL")
+            .select("line_id", "category", "occurred", "received_at").distinct().collect())
+    lags: dict[str, list[float]] = {}
+    for r in recs:
+        lags.setdefault(r["category"].lower(), []).append(
+            (r["received_at"] - r["occurred"]).total_seconds() / 3600.0)
+    assert set(got) == set(lags)
+    for cat, values in lags.items():
+        values.sort()
+        row = got[cat]
+        assert row["n"] == len(values) and row["n_late"] == sum(v > 6.0 for v in values)
+        assert row["max_lag_hours"] == pytest.approx(values[-1])
+        n = len(values)
+        for q, col in ((0.5, "p50_lag_hours"), (0.9, "p90_lag_hours"), (0.99, "p99_lag_hours")):
+            positions = [i + 1 for i, v in enumerate(values) if v == pytest.approx(row[col])]
+            assert positions and min(abs(p - math.ceil(q * n)) for p in positions) <= max(1, n // 100)
