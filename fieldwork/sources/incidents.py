@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldwork.functions import with_once
+
 # A whole field that is a decimal number: optional sign, digits, optional point and digits.
 DECIMAL_PATTERN = "^[+-]?[0-9]+(\\.[0-9]+)?$"
 # Occurrence time as written in field 2.
@@ -46,14 +48,15 @@ def _decimal(field: Column) -> Column:
 
 def with_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``_fields`` (the TAB-split line, empty fields kept) and ``reason`` (null when usable)."""
-    fields = F.split(F.col(line_col), "\t", -1)
+    lines = with_once(lines, "_fields", F.split(F.col(line_col), "\t", -1))
+    fields = F.col("_fields")
     n = F.size(fields)
     f0, f1, f4, f7, f8 = (_field(fields, i) for i in (0, 1, 4, 7, 8))
     reason = (F.when(n < 5, F.lit("short"))
               .when((f0 == HEADER_X) & (f4 == HEADER_CATEGORY), F.lit("header"))
               .when(_decimal(f0).isNull() | _decimal(f1).isNull(), F.lit("no_xy"))
               .when((n < 9) | (f7 == "") | (f8 == ""), F.lit("no_latlon")))
-    return lines.withColumn("_fields", fields).withColumn("reason", reason)
+    return lines.withColumn("reason", reason)
 
 
 def parse_incident_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -120,8 +123,9 @@ def read_incidents(spark: SparkSession, path: str, on_malformed: str = "fail") -
     A line with fewer than five fields is malformed: ``on_malformed='fail'`` stops the job on it (the
     original jobs' behaviour), ``'drop'`` leaves it out. Unparsable coordinates become null.
     """
-    lines = spark.read.text(path).withColumnRenamed("value", "line")
-    fields = F.split(F.col("line"), "\t", -1)
+    lines = with_once(spark.read.text(path).withColumnRenamed("value", "line"), "_fields",
+                      F.split(F.col("line"), "\t", -1))
+    fields = F.col("_fields")
     if on_malformed == "fail":
         lines = fail_on(lines, F.size(fields) < 5, "incident line with fewer than 5 fields")
     elif on_malformed != "drop":

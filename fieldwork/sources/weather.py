@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldwork.functions import with_once
 from fieldwork.sources.incidents import fail_on, one_per_line_id
 
 # The missing-reading sentinel and the accepted quality codes.
@@ -27,11 +28,12 @@ READING_COLUMNS = ("line_id", "station", "year", "month", "temperature", "qualit
 
 def with_reason(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``_text`` (the line without one trailing CR) and ``reason`` (null for a well-formed line)."""
-    text = F.regexp_replace(F.col(line_col), "\\r\\z", "")
+    lines = with_once(lines, "_text", F.regexp_replace(F.col(line_col), "\\r\\z", ""))
+    text = F.col("_text")
     temperature = F.substring(text, 88, 5)
     reason = (F.when(F.length(text) < MIN_LINE_LENGTH, F.lit("short"))
               .when(~temperature.rlike(TEMPERATURE_PATTERN), F.lit("bad_temperature")))
-    return lines.withColumn("_text", text).withColumn("reason", reason)
+    return lines.withColumn("reason", reason)
 
 
 def parse_weather_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
