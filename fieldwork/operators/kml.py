@@ -54,13 +54,18 @@ def _name(name: str | Column) -> Column:
 
 
 def kml_polygon(pairs: DataFrame, name: str | Column, by: Sequence[str] = (),
-                      pair_col: str = "coordinates", slices: int | None = None) -> DataFrame:
+                pair_col: str = "coordinates", slices: int | None = None,
+                close_ring: bool = False) -> DataFrame:
     """``*by, n_points, coordinates, kml``: one polygon document per group, its ring the sorted pairs
-    joined by spaces (not closed). No row for a group without pairs. ``name`` may be a column of the
-    grouped result (for example a category) or a fixed text."""
+    joined by spaces. No row for a group without pairs. ``name`` may be a column of the grouped
+    result (for example a category) or a fixed text. The ring is left open by default;
+    ``close_ring`` repeats the first pair at its end in the document, as KML asks of a ring."""
     lists = coordinate_lists(pairs, by, pair_col, slices)
+    ring = F.col("coordinates")
+    if close_ring:
+        ring = F.concat(ring, F.lit(" "), F.substring_index(ring, " ", 1))
     return lists.select(*by, "n_points", "coordinates",
-                        polygon_document(_name(name), F.col("coordinates")).alias("kml"))
+                        polygon_document(_name(name), ring).alias("kml"))
 
 
 def kml_points(pairs: DataFrame, name: str | Column, by: Sequence[str] = (),

@@ -208,3 +208,10 @@ def test_arrival_lag_against_brute_force(spark, data_root):
         for q, col in ((0.5, "p50_lag_hours"), (0.9, "p90_lag_hours"), (0.99, "p99_lag_hours")):
             positions = [i + 1 for i, v in enumerate(values) if v == pytest.approx(row[col])]
             assert positions and min(abs(p - math.ceil(q * n)) for p in positions) <= max(1, n // 100)
+
+
+def test_closed_ring_repeats_first_pair(spark):
+    pairs = spark.createDataFrame([("3,4",), ("1,2",), ("5,6",)], "coordinates string")
+    doc = kml.kml_polygon(pairs, "ring", close_ring=True).first()
+    ring = _parse(doc["kml"]).find(f".//{{{KML_NAMESPACE}}}LinearRing/{{{KML_NAMESPACE}}}coordinates").text
+    assert ring == "1,2 3,4 5,6 1,2" and doc["coordinates"] == "1,2 3,4 5,6" and doc["n_points"] == 3
