@@ -76,7 +76,23 @@ def contains_literal(text: str | Column, term: str | Column) -> Column:
     return _col(text).contains(term_col)
 
 
+# Capital sigma: the one character whose lower case Spark's ``lower`` picks from context (final ς).
+CAPITAL_SIGMA = "\u03a3"
+
+
+def lower_per_character(text: str | Column) -> Column:
+    """Unicode default lower-casing applied to each character on its own.
+
+    Spark's ``lower`` follows Java, which turns a word-final capital sigma into ``ς``; lowering
+    character by character always gives ``σ``. Only values holding a capital sigma take the slower
+    per-character path; for every other value the two agree.
+    """
+    c = _col(text)
+    per_character = F.array_join(F.transform(F.split(c, ""), F.lower), "")
+    return F.when(c.contains(CAPITAL_SIGMA), per_character).otherwise(F.lower(c))
+
+
 def contains_ignoring_case(text: str | Column, needle: str | Column) -> Column:
     """Substring test on the lower-cased forms of both sides."""
     needle_col = F.lit(needle) if isinstance(needle, str) else needle
-    return F.lower(_col(text)).contains(F.lower(needle_col))
+    return lower_per_character(text).contains(lower_per_character(needle_col))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldwork.functions.geo import planar_distance, radius_feet
+from fieldwork.functions.text import lower_per_character
 from fieldwork.operators.incidents import category_key
 from fieldwork.sources.incidents import one_per_line_id
 
@@ -23,7 +24,7 @@ def area_keys(areas: DataFrame) -> DataFrame:
     """``area_id, area_name, center_x, center_y, radius_m, category_key``, one row per distinct
     lower-cased category of an area (a repeated entry counts once)."""
     exploded = areas.select("area_id", "area_name", "center_x", "center_y", "radius_m",
-                            F.explode(F.array_distinct(F.transform("categories", F.lower)))
+                            F.explode(F.array_distinct(F.transform("categories", lower_per_character)))
                             .alias("category_key"))
     return exploded
 

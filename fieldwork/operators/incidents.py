@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldwork.functions.geo import FEET_PER_METRE, FIXED_POINT, planar_distance, radius_feet
+from fieldwork.functions.text import lower_per_character
 from fieldwork.sources.incidents import has_latlon, one_per_line_id
 
 # Category of the distance and map jobs.
@@ -20,13 +21,13 @@ AGGRAVATED_ASSAULT = "aggravated assault"
 
 
 def category_key(category: str | Column = "category") -> Column:
-    """The grouping key of a category: lower-cased, not trimmed."""
-    return F.lower(F.col(category) if isinstance(category, str) else category)
+    """The grouping key of a category: lower-cased character by character, not trimmed."""
+    return lower_per_character(F.col(category) if isinstance(category, str) else category)
 
 
 def of_categories(categories: Sequence[str]) -> Column:
     """True when the record's category equals one of ``categories``, ignoring case."""
-    return category_key().isin(*sorted({c.lower() for c in categories}))
+    return category_key().isin(*sorted({"".join(ch.lower() for ch in c) for c in categories}))
 
 
 def _box(center: tuple[float, float], radius_m: float, units_per_m: float) -> Column:

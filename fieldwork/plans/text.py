@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.functions.text import strip_term_column
+from fieldwork.functions.text import lower_per_character, strip_term_column
 from fieldwork.operators import search, text
 from fieldwork.plans._common import keep, output_dir, table
 from fieldwork.sources.keyvalue import read_key_values, write_key_values
@@ -170,9 +170,9 @@ def multi_term_line_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_needle_token_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """``term_id, token`` for every stored token-mode request and each distinct token containing it,
     ignoring case; the needle is used as stored."""
-    needles = _requests(spark, data_dir, "token").select("term_id", F.lower("term").alias("term"))
+    needles = _requests(spark, data_dir, "token").select("term_id", lower_per_character("term").alias("term"))
     tokens = text.token_frequencies(_lines(spark, data_dir)).select("token")
-    return search.term_matches(tokens, F.lower("token"), needles, ["token"]).select("term_id", "token")
+    return search.term_matches(tokens, lower_per_character("token"), needles, ["token"]).select("term_id", "token")
 
 
 def term_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,9 +185,9 @@ def term_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     line_hits = (search.term_matches(lines, "line", line_terms, ["line_id"])
                  .groupBy("term_id").agg(F.count(F.lit(1)).alias("n")))
     token_terms = requests.where(F.col("match_mode") == "token").select(
-        "term_id", F.lower("term").alias("term"))
+        "term_id", lower_per_character("term").alias("term"))
     token_counts = text.token_frequencies(lines)
-    token_hits = (search.term_matches(token_counts, F.lower("token"), token_terms, ["n"])
+    token_hits = (search.term_matches(token_counts, lower_per_character("token"), token_terms, ["n"])
                   .groupBy("term_id").agg(F.sum("n").alias("n")))
     hits = line_hits.unionByName(token_hits)
     counted = requests.select("term_id", "match_mode").join(hits, "term_id", "left")

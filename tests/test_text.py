@@ -214,3 +214,12 @@ def test_text_profile_lists_hits_in_the_same_run(spark, scratch):
     profile = jobs.text_profile(spark, folder, " tion\t", out)
     assert profile.first()["n_lines"] == 3
     assert sorted(r["line"] for r in spark.read.parquet(out).collect()) == [" nation ", "a station"]
+
+
+def test_lower_casing_is_per_character(spark):
+    # A word-final capital sigma lowers to the ordinary sigma when each character is lowered alone.
+    lines = _lines(spark, ["ΣΑΣ", "ΟΔΟΣ x", "İx"])
+    assert sorted(r[0] for r in ops.distinct_matching_tokens(lines, "σασ").collect()) == ["ΣΑΣ"]
+    assert ops.distinct_matching_tokens(lines, "σας").count() == 0
+    assert [r[0] for r in ops.distinct_matching_tokens(lines, "ΟΔΟΣ").collect()] == ["ΟΔΟΣ"]
+    assert [r[0] for r in ops.distinct_matching_tokens(lines, "i̇x").collect()] == ["İx"]
