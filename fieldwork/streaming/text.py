@@ -8,15 +8,16 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from fieldwork.functions.text import contains_literal, strip_term, symbols
 from fieldwork.sources.store import BatchStore
-from fieldwork.streaming.sources import TEXT_LINES, arriving, run
+from fieldwork.streaming.sources import FILES_PER_BATCH, TEXT_LINES, arriving, run
 
 SYMBOL_COUNTS = StructType([StructField("symbol", StringType()), StructField("n", LongType())])
 
 
 def line_search(spark: SparkSession, landing: str, output: str, checkpoint: str, term: str = "tion",
-                trigger_once: bool = True):
+                trigger_once: bool = True,
+                files_per_batch: int = FILES_PER_BATCH):
     """Append every arriving line that contains the stripped ``term`` to ``output``."""
-    lines = arriving(spark, landing, TEXT_LINES)
+    lines = arriving(spark, landing, TEXT_LINES, files_per_batch)
     hits = lines.where(contains_literal("line", strip_term(term))).select(
         "line_id", "file_name", "line_no", "line")
     writer = (hits.writeStream.outputMode("append").format("parquet")
@@ -25,11 +26,12 @@ def line_search(spark: SparkSession, landing: str, output: str, checkpoint: str,
 
 
 def symbol_frequencies(spark: SparkSession, landing: str, store_dir: str, checkpoint: str,
-                       trigger_once: bool = True):
+                       trigger_once: bool = True,
+                       files_per_batch: int = FILES_PER_BATCH):
     """Running count of every code point over the lines seen so far; each micro-batch replaces the
     changed symbols' counts in the stored table."""
     store = BatchStore(spark, store_dir)
-    lines = arriving(spark, landing, TEXT_LINES)
+    lines = arriving(spark, landing, TEXT_LINES, files_per_batch)
     counts = (lines.select(F.explode(symbols("line")).alias("symbol"))
               .groupBy("symbol").agg(F.count(F.lit(1)).alias("n")))
 

@@ -13,17 +13,18 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from fieldwork.plans.incremental import MINIMA_SCHEMA, lowered_minima
 from fieldwork.sources import weather as src
 from fieldwork.sources.store import BatchStore
-from fieldwork.streaming.sources import WEATHER_LINES, arriving, run
+from fieldwork.streaming.sources import FILES_PER_BATCH, WEATHER_LINES, arriving, run
 
 REJECTS_SCHEMA = StructType([StructField("line_id", LongType()), StructField("source_file", StringType()),
                              StructField("reason", StringType()), StructField("line", StringType())])
 
 
 def yearly_min_temperature(spark: SparkSession, landing: str, store_dir: str, checkpoint: str,
-                           trigger_once: bool = True):
+                           trigger_once: bool = True,
+                           files_per_batch: int = FILES_PER_BATCH):
     store = BatchStore(spark, store_dir)
     # Repeated line ids are dropped by the stream's state, so rejects are written once per line id.
-    lines = arriving(spark, landing, WEATHER_LINES).dropDuplicates(["line_id"])
+    lines = arriving(spark, landing, WEATHER_LINES, files_per_batch).dropDuplicates(["line_id"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         unit = f"epoch-{batch_id:012d}"
