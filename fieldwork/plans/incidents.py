@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fieldwork.functions.geo import FIXED_POINT
 from fieldwork.operators import areas as area_ops
