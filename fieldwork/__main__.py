@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit --py-files fieldwork.zip -m fieldwork text_report /data/tables --term tion
+    spark-submit --py-files fieldwork.zip fieldwork/__main__.py text_report /data/tables --term tion
     python -m fieldwork radius_count /data/tables --output /shared/out/radius
 
 ``text_report`` prints the corpus profile and the lines containing the term. Any other job name from

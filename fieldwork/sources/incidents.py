@@ -120,8 +120,8 @@ def fail_on(df: DataFrame, bad: Column, message: str) -> DataFrame:
 def read_incidents(spark: SparkSession, path: str, on_malformed: str = "fail") -> DataFrame:
     """Tab-separated incident text files as typed records ``x, y, category, lat, lon``.
 
-    A line with fewer than five fields is malformed: ``on_malformed='fail'`` stops the job on it (the
-    original jobs' behaviour), ``'drop'`` leaves it out. Unparsable coordinates become null.
+    A line with fewer than five fields is malformed: ``on_malformed='fail'`` stops the job on it (fail
+    fast, the default for raw files), ``'drop'`` leaves it out. Unparsable coordinates become null.
     """
     lines = with_once(spark.read.text(path).withColumnRenamed("value", "line"), "_fields",
                       F.split(F.col("line"), "\t", -1))

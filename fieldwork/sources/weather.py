@@ -73,7 +73,7 @@ def read_weather(spark: SparkSession, path: str, on_malformed: str = "fail") ->
     """Fixed-width weather text files as ``year, temperature, quality`` readings.
 
     A malformed line (short, or a temperature that is not a sign or digit and four digits) stops the
-    job with ``on_malformed='fail'``, the original jobs' behaviour, or is left out with ``'drop'``.
+    job with ``on_malformed='fail'`` (fail fast, the default for raw files) or is left out with ``'drop'``.
     """
     lines = with_reason(spark.read.text(path).withColumnRenamed("value", "line"))
     if on_malformed == "fail":
