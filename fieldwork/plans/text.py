@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.functions.text import lower_per_character, strip_term_column
+from fieldwork.functions.text import lower_per_character, strip_term_column, tokens
 from fieldwork.operators import search, text
 from fieldwork.plans._common import keep, output_dir, table
 from fieldwork.sources.keyvalue import read_key_values, write_key_values
+from fieldwork.sources.tables import fresh_dir, materialize
 from fieldwork.sources.text import split_documents
 
 DEFAULT_TERM = "tion"
@@ -175,21 +176,44 @@ def multi_needle_token_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.term_matches(tokens, lower_per_character("token"), needles, ["token"]).select("term_id", "token")
 
 
+def _keyed(kind: str):
+    """Element function tagging a value with ``kind`` for a combined count."""
+    return lambda value: F.struct(F.lit(kind).alias("kind"), value.cast("string").alias("key"))
+
+
 def term_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``term_id, match_mode, n`` for every stored request: matching lines for line mode, matching
-    token occurrences for token mode, null for any other mode, zero when nothing matches."""
+    token occurrences for token mode, null for any other mode, zero when nothing matches.
+
+    With few line-mode requests the corpus is read once: each line contributes the ids of the
+    requests it matches and its tokens, counted by one aggregation; token-mode needles are then
+    matched against the distinct tokens only.
+    """
     lines = _lines(spark, data_dir)
     requests = table(spark, data_dir, "search_terms")
     line_terms = requests.where(F.col("match_mode") == "line").select(
         "term_id", strip_term_column("term").alias("term"))
-    line_hits = (search.term_matches(lines, "line", line_terms, ["line_id"])
-                 .groupBy("term_id").agg(F.count(F.lit(1)).alias("n")))
     token_terms = requests.where(F.col("match_mode") == "token").select(
         "term_id", lower_per_character("term").alias("term"))
-    token_counts = text.token_frequencies(lines)
+    inlined = search.inline_terms(line_terms)
+    if inlined is not None:
+        per_line = F.concat(F.transform(search.matched_term_ids(F.col("line"), inlined), _keyed("line")),
+                            F.transform(tokens(F.col("line")), _keyed("token")))
+        # Written once and read by both branches below; otherwise each branch's filter on ``kind``
+        # would be pushed under the aggregation and the corpus read twice.
+        counted = materialize(lines.select(F.explode(per_line).alias("e"))
+                              .groupBy(F.col("e.kind").alias("kind"), F.col("e.key").alias("key"))
+                              .agg(F.count(F.lit(1)).alias("n")), fresh_dir(spark, "term_hit_counts"))
+        line_hits = counted.where(F.col("kind") == "line").select(
+            F.col("key").cast("long").alias("term_id"), "n")
+        token_counts = counted.where(F.col("kind") == "token").select(F.col("key").alias("token"), "n")
+    else:
+        line_hits = (search.term_matches(lines, "line", line_terms, ["line_id"])
+                     .groupBy("term_id").agg(F.count(F.lit(1)).alias("n")))
+        token_counts = text.token_frequencies(lines)
     token_hits = (search.term_matches(token_counts, lower_per_character("token"), token_terms, ["n"])
                   .groupBy("term_id").agg(F.sum("n").alias("n")))
     hits = line_hits.unionByName(token_hits)
-    counted = requests.select("term_id", "match_mode").join(hits, "term_id", "left")
+    counted_requests = requests.select("term_id", "match_mode").join(hits, "term_id", "left")
     n = F.when(F.col("match_mode").isin("line", "token"), F.coalesce(F.col("n"), F.lit(0)))
-    return counted.select("term_id", "match_mode", n.cast("long").alias("n"))
+    return counted_requests.select("term_id", "match_mode", n.cast("long").alias("n"))
