@@ -26,17 +26,16 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
     return src.parse_incident_lines(table(spark, data_dir, "incident_lines"))
 
 
-def parse_incidents(spark: SparkSession, data_dir: str, output: str | None = None,
-                    rejects_output: str | None = None) -> DataFrame:
-    """The typed incident table, one row per usable line id, written as Parquet to ``output``; the
-    set-aside lines are written with their reason to ``rejects_output``."""
-    lines = table(spark, data_dir, "incident_lines")
-    typed = src.parse_incidents(lines)
+def parse_incidents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The typed incident table, one row per usable line id.
+
+    One pass over the lines writes both outputs under ``output``: ``outcome=record`` holds the typed
+    table and ``outcome=reject`` the set-aside lines with their reason (as :func:`incident_rejects`).
+    """
     folder = output_dir(spark, output, "incidents")
-    typed.write.mode("errorifexists").parquet(folder)
-    src.incident_rejects(lines).write.mode("errorifexists").parquet(
-        output_dir(spark, rejects_output, "incident_rejects"))
-    return spark.read.parquet(folder)
+    both = src.records_and_rejects(table(spark, data_dir, "incident_lines"))
+    both.write.mode("errorifexists").partitionBy("outcome").parquet(folder)
+    return spark.read.parquet(f"{folder}/outcome=record").select(*src.RECORD_COLUMNS)
 
 
 def incident_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,16 +15,16 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return src.parse_weather_lines(table(spark, data_dir, "weather_lines"))
 
 
-def parse_weather(spark: SparkSession, data_dir: str, output: str | None = None,
-                  rejects_output: str | None = None) -> DataFrame:
-    """Typed readings, one per well-formed line id, written as Parquet to ``output``; malformed lines
-    are written with their reason to ``rejects_output``."""
-    lines = table(spark, data_dir, "weather_lines")
+def parse_weather(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Typed readings, one per well-formed line id.
+
+    One pass over the lines writes both outputs under ``output``: ``outcome=reading`` holds the typed
+    readings and ``outcome=reject`` the malformed lines with their reason (as :func:`weather_rejects`).
+    """
     folder = output_dir(spark, output, "weather_readings")
-    src.parse_weather(lines).write.mode("errorifexists").parquet(folder)
-    src.weather_rejects(lines).write.mode("errorifexists").parquet(
-        output_dir(spark, rejects_output, "weather_rejects"))
-    return spark.read.parquet(folder)
+    both = src.readings_and_rejects(table(spark, data_dir, "weather_lines"))
+    both.write.mode("errorifexists").partitionBy("outcome").parquet(folder)
+    return spark.read.parquet(f"{folder}/outcome=reading").select(*src.READING_COLUMNS)
 
 
 def weather_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

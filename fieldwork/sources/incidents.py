@@ -101,6 +101,33 @@ def incident_rejects(lines: DataFrame) -> DataFrame:
     return one_per_line_id(df.select("line_id", "source_file", "reason", "line"))
 
 
+def records_and_rejects(lines: DataFrame) -> DataFrame:
+    """Both outputs of parsing in one pass, one row per ``line_id`` and outcome.
+
+    ``outcome`` is ``record`` for a usable line (the typed columns are set) and ``reject`` for a line
+    with a reason; a line whose coordinates or location are unusable is both. Written with
+    ``partitionBy("outcome")`` this gives the typed table and the reject table from a single read of
+    the lines.
+    """
+    df = with_fields(lines)
+    fields = F.col("_fields")
+    is_record = ~F.coalesce(F.col("reason").isin("short", "header"), F.lit(False))
+    outcomes = F.filter(F.array(F.when(is_record, F.lit("record")),
+                                F.when(F.col("reason").isNotNull(), F.lit("reject"))),
+                        lambda o: o.isNotNull())
+    typed = df.select(
+        "line_id", "source_file", "line", "reason", "received_at",
+        F.when(is_record, _decimal(_field(fields, 0))).alias("x"),
+        F.when(is_record, _decimal(_field(fields, 1))).alias("y"),
+        F.when(is_record & _field(fields, 2).rlike(OCCURRED_PATTERN),
+               _wall_clock(_field(fields, 2))).alias("occurred"),
+        F.when(is_record, _field(fields, 4)).alias("category"),
+        F.when(is_record, _field(fields, 7)).alias("lat"),
+        F.when(is_record, _field(fields, 8)).alias("lon"),
+        F.explode(outcomes).alias("outcome"))
+    return one_per_line_id(typed)
+
+
 def has_xy(records: DataFrame) -> Column:
     return F.col("x").isNotNull() & F.col("y").isNotNull()
 

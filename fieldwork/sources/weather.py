@@ -58,6 +58,28 @@ def parse_weather(lines: DataFrame) -> DataFrame:
     return one_per_line_id(parse_weather_lines(lines).select(*READING_COLUMNS))
 
 
+def readings_and_rejects(lines: DataFrame) -> DataFrame:
+    """Both outputs of parsing in one pass, one row per ``line_id``: ``outcome`` is ``reading`` for a
+    well-formed line (typed columns set) and ``reject`` for a malformed one (``reason`` set). Written
+    with ``partitionBy("outcome")`` this gives both tables from a single read of the lines."""
+    df = with_reason(lines)
+    ok = F.col("reason").isNull()
+    text = F.col("_text")
+    month = F.substring(text, 20, 2)
+    quality = F.substring(text, 93, 1)
+    temperature = F.substring(text, 88, 5).try_cast("int")
+    typed = df.select(
+        "line_id", "source_file", "line", "reason",
+        F.when(ok, F.substring(text, 5, 11)).alias("station"),
+        F.when(ok, F.substring(text, 16, 4)).alias("year"),
+        F.when(ok & month.rlike(MONTH_PATTERN), month.cast("int")).alias("month"),
+        F.when(ok, temperature).alias("temperature"),
+        F.when(ok, quality).alias("quality"),
+        F.when(ok, (temperature != MISSING_TEMPERATURE) & quality.isin(*ACCEPTED_QUALITIES)).alias("accepted"),
+        F.when(ok, F.lit("reading")).otherwise(F.lit("reject")).alias("outcome"))
+    return one_per_line_id(typed)
+
+
 def accepted_readings(lines: DataFrame) -> DataFrame:
     """Accepted readings (not missing, accepted quality), copies not yet removed."""
     return parse_weather_lines(lines).where(F.col("accepted"))

@@ -82,6 +82,17 @@ def test_parse_and_rejects_partition_line_ids(spark, unit_dir):
     assert records[202]["occurred"] is None and records[202]["category"] == "ROBBERY "
 
 
+def test_one_pass_writes_records_and_rejects(spark, unit_dir, scratch):
+    from tests.conftest import normalised
+
+    out = os.path.join(scratch, "parsed")
+    records = jobs.parse_incidents(spark, unit_dir, out)
+    rejects = spark.read.parquet(os.path.join(out, "outcome=reject"))
+    want = jobs.incident_rejects(spark, unit_dir)
+    assert normalised(rejects.select(*want.columns).collect()) == normalised(want.collect())
+    assert records.count() == 9
+
+
 def test_read_incidents_fails_or_drops(spark, scratch):
     path = os.path.join(scratch, "in.tsv")
     with open(path, "w") as f:
@@ -178,8 +189,9 @@ def test_monthly_counts_use_occurrence(spark, scratch):
 
 def test_radius_filter_reaches_parquet_scan(spark, unit_dir, scratch):
     typed = os.path.join(scratch, "typed")
-    jobs.parse_incidents(spark, unit_dir, typed, os.path.join(scratch, "rejects"))
-    chosen = ops.within_radius(spark.read.parquet(typed), (1354326.897, 411447.7828), 350.0)
+    jobs.parse_incidents(spark, unit_dir, typed)
+    chosen = ops.within_radius(spark.read.parquet(os.path.join(typed, "outcome=record")),
+                               (1354326.897, 411447.7828), 350.0)
     plan = chosen._jdf.queryExecution().executedPlan().toString()
     pushed = plan.split("PushedFilters: [", 1)[1]
     assert "GreaterThanOrEqual(x," in pushed and "LessThanOrEqual(x," in pushed

@@ -50,6 +50,14 @@ def test_rejects_and_readings_cover_line_ids(spark, unit_dir):
     assert parsed[4]["accepted"] is False and parsed[5]["accepted"] is True and parsed[7]["accepted"] is False
 
 
+def test_one_pass_writes_readings_and_rejects(spark, unit_dir, scratch):
+    out = os.path.join(scratch, "parsed")
+    jobs.parse_weather(spark, unit_dir, out)
+    rejects = spark.read.parquet(os.path.join(out, "outcome=reject"))
+    assert sorted(tuple(r) for r in rejects.select("line_id", "reason").collect()) == [
+        (50, "short"), (51, "bad_temperature")]
+
+
 def test_max_coldest_and_quality(spark, unit_dir):
     assert sorted(tuple(r) for r in jobs.yearly_max_temperature(spark, unit_dir).collect()) == [
         ("1950", 22), ("1952", -9999), ("1953", 78), ("1955", -123)]
