@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldwork.operators import weather as ops
-from fieldwork.plans._common import keep, output_dir, table
+from fieldwork.plans._common import output_dir, table
 from fieldwork.sources import weather as src
 from fieldwork.sources.keyvalue import write_key_values
 
@@ -34,13 +35,24 @@ def weather_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_min_temperature(spark: SparkSession, data_dir: str, output: str | None = None,
                            rejects_output: str | None = None) -> DataFrame:
     """``year, min_temperature`` of accepted readings; written as ``year<TAB>minimum`` sorted by year,
-    with malformed lines set aside to ``rejects_output``."""
-    lines = table(spark, data_dir, "weather_lines")
-    minima = keep(ops.min_temperature(src.parse_weather_lines(lines)), spark, "yearly_min_temperature")
+    with malformed lines set aside to ``rejects_output``.
+
+    The lines are read once: one hash aggregation groups well-formed lines by year (the minimum of
+    the accepted ones) and malformed lines by the line itself (one row per line id), and the small
+    result is written partitioned by outcome.
+    """
+    tagged = src.readings_and_rejects(table(spark, data_dir, "weather_lines"))
+    reading = F.col("outcome") == "reading"
+    grouped = tagged.groupBy(
+        "outcome", F.when(reading, F.col("year")).alias("year"),
+        *[F.when(~reading, F.col(c)).alias(c) for c in ("line_id", "source_file", "reason", "line")],
+    ).agg(F.min(F.when(F.col("accepted"), F.col("temperature"))).alias("min_temperature"))
+    folder = output_dir(spark, rejects_output, "weather_rejects")
+    grouped.write.mode("errorifexists").partitionBy("outcome").parquet(folder)
+    minima = (spark.read.parquet(f"{folder}/outcome=reading")
+              .where(F.col("min_temperature").isNotNull()).select("year", "min_temperature"))
     write_key_values(minima, output_dir(spark, output, "yearly_min_temperature"), "year",
                      "min_temperature")
-    src.weather_rejects(lines).write.mode("errorifexists").parquet(
-        output_dir(spark, rejects_output, "weather_rejects"))
     return minima
 
 

@@ -34,7 +34,11 @@ def unit_dir(spark, scratch):
 
 def test_yearly_min(spark, unit_dir, scratch):
     out = os.path.join(scratch, "min")
-    got = sorted(tuple(r) for r in jobs.yearly_min_temperature(spark, unit_dir, out).collect())
+    rejected = os.path.join(scratch, "rejected")
+    got = sorted(tuple(r) for r in jobs.yearly_min_temperature(spark, unit_dir, out, rejected).collect())
+    rejects = spark.read.parquet(os.path.join(rejected, "outcome=reject"))
+    assert sorted(tuple(r) for r in rejects.select("line_id", "reason").collect()) == [
+        (50, "short"), (51, "bad_temperature")]
     assert got == [("1950", -11), ("1952", -9999), ("1953", 78), ("1955", -123)]
     parts = sorted(p for p in os.listdir(out) if p.startswith("part-"))
     text = "".join(open(os.path.join(out, p)).read() for p in parts)
