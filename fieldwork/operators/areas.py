@@ -30,10 +30,14 @@ def area_keys(areas: DataFrame) -> DataFrame:
 
 
 def join_small(big: DataFrame, small: DataFrame, on: str | list[str], max_rows: int) -> DataFrame:
-    """Inner equi-join that broadcasts ``small`` only after counting it below ``max_rows``."""
+    """Inner equi-join that broadcasts ``small`` only after counting it below ``max_rows``.
+
+    Beyond the limit both sides are shuffled and sort-merge joined; adaptive execution splits the
+    partitions of a hot key into several tasks.
+    """
     if small.count() <= max_rows:
         return big.join(F.broadcast(small), on=on, how="inner")
-    return big.join(small, on=on, how="inner")
+    return big.join(small.hint("merge"), on=on, how="inner")
 
 
 def incidents_in_areas(records: DataFrame, areas: DataFrame,

@@ -111,3 +111,10 @@ def test_classifier_held_out_accuracy(spark, data_root, scratch):
     unlabelled = spark.read.parquet(os.path.join(scratch, "predictions"))
     assert unlabelled.where("predicted_genre IS NULL").count() == 0
     assert os.path.isdir(os.path.join(scratch, "model"))
+
+
+def test_chains_without_broadcast_agree(spark, data_root):
+    points = analytics._assault_points(spark, os.path.join(data_root, "sf0.01"))
+    a = sorted(map(tuple, proximity_clusters(points, 25.0).collect()))
+    b = sorted(map(tuple, proximity_clusters(points, 25.0, max_broadcast_cells=0).collect()))
+    assert a == b

@@ -227,3 +227,16 @@ def test_closed_ring_repeats_first_pair(spark):
     doc = kml.kml_polygon(pairs, "ring", close_ring=True).first()
     ring = _parse(doc["kml"]).find(f".//{{{KML_NAMESPACE}}}LinearRing/{{{KML_NAMESPACE}}}coordinates").text
     assert ring == "1,2 3,4 5,6 1,2" and doc["coordinates"] == "1,2 3,4 5,6" and doc["n_points"] == 3
+
+
+def test_area_join_without_broadcast_agrees(spark, data_root):
+    from fieldwork.operators import areas
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    recs = jobs.records(spark, data_dir)
+    area_table = spark.read.parquet(os.path.join(data_dir, "map_areas.parquet"))
+    cols = ["area_id", "line_id", "distance_ft"]
+    small = areas.incidents_in_areas(recs, area_table).select(*cols)
+    shuffled = areas.incidents_in_areas(recs, area_table, max_broadcast_keys=0).select(*cols)
+    assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, shuffled.collect()))
