@@ -240,3 +240,12 @@ def test_area_join_without_broadcast_agrees(spark, data_root):
     shuffled = areas.incidents_in_areas(recs, area_table, max_broadcast_keys=0).select(*cols)
     assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, small.collect())) == sorted(map(tuple, shuffled.collect()))
+
+
+def test_command_line_job_writes_its_output(spark, unit_dir, scratch):
+    from fieldwork.__main__ import main
+
+    out = os.path.join(scratch, "cli-radius")
+    main(["radius_count", unit_dir, "--output", out])
+    parts = [p for p in os.listdir(out) if p.startswith("part-")]
+    assert "".join(open(os.path.join(out, p)).read() for p in parts) == "oaklandaggravatedassaults\t4\n"
