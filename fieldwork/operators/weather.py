@@ -59,6 +59,29 @@ def quality_summary(readings: DataFrame) -> DataFrame:
             .withColumn("accepted_code", F.col("quality").isin(*ACCEPTED_QUALITIES)))
 
 
+def hourly_coverage(readings: DataFrame) -> DataFrame:
+    """``station, year, n_readings, n_hours, hours_in_year, coverage`` over accepted readings with a
+    valid observation hour: distinct line ids, distinct clock hours with at least one of them, the
+    hours of that calendar year and the covered share. Shows which yearly minima rest on sparse data.
+
+    Copies are removed by grouping on (station, year, hour, line id) and hours counted by grouping
+    on (station, year, hour), both with map-side partial aggregation; a station-year has at most 8784
+    hours, so the last grouping is small however hot the station is.
+    """
+    dated = accepted(readings).where(F.col("hour").isNotNull())
+    per_hour = (dated.select("station", "year", "hour", "line_id").distinct()
+                .groupBy("station", "year", "hour").agg(F.count(F.lit(1)).alias("n")))
+    per_year = per_hour.groupBy("station", "year").agg(
+        F.sum("n").alias("n_readings"), F.count(F.lit(1)).alias("n_hours"))
+    y = F.col("year").try_cast("int")
+    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
+    hours_in_year = F.when(leap, F.lit(8784)).otherwise(F.lit(8760))
+    return per_year.select(
+        "station", "year", F.col("n_readings").cast("long").alias("n_readings"),
+        F.col("n_hours").cast("long").alias("n_hours"), hours_in_year.alias("hours_in_year"),
+        (F.col("n_hours") / hours_in_year).alias("coverage"))
+
+
 def temperature_trend(station_minima: DataFrame) -> DataFrame:
     """``station, n_years, slope, intercept``: least-squares line of yearly minima against the year.
 

@@ -81,5 +81,11 @@ def station_temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.temperature_trend(station_yearly_min_temperature(spark, data_dir))
 
 
+def weather_station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and year, how many clock hours have an accepted reading, beside the reading count,
+    to see which minima rest on sparse observation."""
+    return ops.hourly_coverage(readings(spark, data_dir))
+
+
 def approx_yearly_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.temperature_quantiles(readings(spark, data_dir))

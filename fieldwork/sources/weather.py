@@ -8,7 +8,7 @@ with a malformed temperature is set aside with a reason instead of failing the j
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwork.functions import with_once
@@ -22,6 +22,8 @@ MIN_LINE_LENGTH = 93
 # Temperature field: a sign or digit, then four digits.
 TEMPERATURE_PATTERN = "^[-+0-9][0-9]{4}$"
 MONTH_PATTERN = "^[0-9]{2}$"
+# Observation date and hour: [15,23) yyyyMMdd and [23,25) the hour of the HHmm time field.
+HOUR_PATTERN = "^[0-9]{10}$"
 
 READING_COLUMNS = ("line_id", "station", "year", "month", "temperature", "quality", "accepted")
 
@@ -36,8 +38,19 @@ def with_reason(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.withColumn("reason", reason)
 
 
+def observed_hour(text: Column) -> Column:
+    """``yyyyMMddHH`` of the observation when the date is a real calendar date and the hour is 00 to
+    23, else null. Kept as text so no time zone can move an hour."""
+    digits = F.substring(text, 16, 10)
+    day = F.concat_ws("-", F.substring(text, 16, 4), F.substring(text, 20, 2), F.substring(text, 22, 2))
+    valid = (digits.rlike(HOUR_PATTERN) & day.try_cast("date").isNotNull()
+             & (F.substring(text, 24, 2) <= F.lit("23")))
+    return F.when(valid, digits)
+
+
 def parse_weather_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Typed readings of every well-formed line, copies not yet removed; other input columns kept."""
+    """Typed readings of every well-formed line, copies not yet removed; other input columns kept.
+    Besides the reading columns each row carries ``hour`` (see :func:`observed_hour`)."""
     df = with_reason(lines, line_col).where(F.col("reason").isNull())
     text = F.col("_text")
     month = F.substring(text, 20, 2)
@@ -50,6 +63,7 @@ def parse_weather_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
               .withColumn("quality", quality)
               .withColumn("accepted", (temperature != MISSING_TEMPERATURE)
                           & quality.isin(*ACCEPTED_QUALITIES))
+              .withColumn("hour", observed_hour(text))
               .drop("_text", "reason", line_col))
 
 

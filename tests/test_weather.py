@@ -114,3 +114,26 @@ def test_quantiles_within_tolerance(spark, data_root):
             v = got[year][col]
             positions = [i + 1 for i, x in enumerate(values) if x == v]
             assert positions and min(abs(p - target) for p in positions) <= slack
+
+
+def _observed(year: str, month_day: str, time: str, temperature: str = "+0010", quality: str = "1") -> str:
+    line = weather_line(year, temperature, quality)
+    return line[:19] + month_day + time + line[27:]
+
+
+def test_station_coverage_counts_hours_once(spark, scratch):
+    rows = [
+        (1, "c", _observed("2000", "0229", "0300"), at(1)),   # leap day of a leap century
+        (2, "c", _observed("2000", "0229", "0330"), at(2)),   # same hour, second reading
+        (3, "c", _observed("2000", "0229", "0400"), at(3)),
+        (1, "c", _observed("2000", "0229", "0300"), at(4)),   # delivered twice
+        (4, "c", _observed("1900", "1231", "2359"), at(5)),   # last hour of a common century year
+        (5, "c", _observed("1900", "0229", "1000"), at(6)),   # no such date
+        (6, "c", _observed("1900", "0101", "2400"), at(7)),   # no such hour
+        (7, "c", _observed("1900", "0102", "1000", "+9999"), at(8)),  # missing reading
+        (8, "c", _observed("1900", "0103", "1000", "-0050", "2"), at(9)),  # rejected quality
+    ]
+    folder = write_tables(spark, scratch, weather_lines=rows)
+    got = sorted(tuple(r) for r in jobs.weather_station_coverage(spark, folder).collect())
+    assert got == [("0123456789A", "1900", 1, 1, 8760, 1 / 8760),
+                   ("0123456789A", "2000", 3, 2, 8784, 2 / 8784)]
