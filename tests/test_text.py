@@ -135,10 +135,11 @@ def test_top_words_ties_by_word(spark):
 
 
 def test_multi_term_search_paths_agree(spark, scratch):
-    rows = text_rows(["the station", "nation tion", "TION", "", "x\ty"])
+    rows = text_rows(["the station", "nation tion", "TION", "", "x\ty", "café ü", "é"])
     folder = write_tables(spark, scratch, text_lines=rows)
     lines = spark.read.parquet(os.path.join(folder, "text_lines.parquet"))
-    terms = spark.createDataFrame([(1, "tion"), (2, ""), (3, "ti"), (4, "\t"), (5, "the st")],
+    terms = spark.createDataFrame([(1, "tion"), (2, ""), (3, "ti"), (4, "\t"), (5, "the st"), (6, ""),
+                                   (7, "ti"), (8, "é"), (9, "é ü"), (10, "t"), (11, "zz")],
                                   "term_id long, term string")
     from fieldwork.operators.search import term_matches
     inline = term_matches(lines, "line", terms, ["line_id"])
