@@ -1,9 +1,8 @@
 """Fixed-width weather observation lines to typed readings.
 
 Positions, 0-based and end exclusive: [4,15) station, [15,19) year, [19,21) month, [21,23) day,
-[23,27) time of day as HHmm, [87,92) air
-temperature in tenths of a degree Celsius with an optional sign, [92] its quality code. A reading of
-9999 means missing; quality codes 0, 1, 4, 5 and 9 are accepted. A line shorter than 93 characters or
+[23,27) time of day as HHmm, [87,92) air temperature in tenths of a degree Celsius with an optional
+sign, [92] its quality code. A reading of 9999 means missing; quality codes 0, 1, 4, 5 and 9 are accepted. A line shorter than 93 characters or
 with a malformed temperature is set aside with a reason instead of failing the job.
 """
 
