@@ -156,6 +156,28 @@ def coordinate_pairs(records: DataFrame) -> DataFrame:
     return one_per_line_id(chosen).select("line_id", "category", coordinate_pair().alias("coordinates"))
 
 
+def repeat_locations(records: DataFrame, k: int = 100) -> DataFrame:
+    """``rank, coordinates, n, n_categories``: the ``k`` locations (``lon,lat`` text as written) with
+    the most distinct incidents, at least two, ranked by count and then by the pair text.
+
+    Records are de-duplicated by line id, counted per (location, category) and then per location,
+    each step with a map-side partial aggregation, so a location holding a large share of the
+    records sends one partial row per task. Sort-and-limit keeps a bounded top-``k`` per task.
+    """
+    pairs = coordinate_pairs(records)
+    per_category = pairs.groupBy("coordinates", category_key().alias("category")).agg(
+        F.count(F.lit(1)).alias("n"))
+    per_location = (per_category.groupBy("coordinates")
+                    .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_categories"))
+                    .where(F.col("n") >= 2))
+    order = [F.col("n").desc(), F.col("coordinates").asc()]
+    top = per_location.orderBy(*order).limit(k).coalesce(1)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "coordinates",
+                         F.col("n").cast("long").alias("n"),
+                         F.col("n_categories").cast("long").alias("n_categories"))
+
+
 def arrival_lag(records: DataFrame, allowance_hours: float = 6.0, accuracy: int = 10000) -> DataFrame:
     """Per lower-cased category, how long records take to arrive after they occur.
 

@@ -95,6 +95,12 @@ def coordinate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.coordinate_pairs(records(spark, data_dir))
 
 
+def incident_repeat_locations(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` map locations with the most distinct incidents (two or more), with how many offense
+    categories occur there, for repeat-location analysis of the map layers."""
+    return ops.repeat_locations(records(spark, data_dir), k)
+
+
 def radius_counts_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """``area_id, n`` for every stored map area with at least one counted record."""
     return area_ops.area_counts(records(spark, data_dir), table(spark, data_dir, "map_areas"))

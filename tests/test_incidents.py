@@ -249,3 +249,23 @@ def test_command_line_job_writes_its_output(spark, unit_dir, scratch):
     main(["radius_count", unit_dir, "--output", out])
     parts = [p for p in os.listdir(out) if p.startswith("part-")]
     assert "".join(open(os.path.join(out, p)).read() for p in parts) == "oaklandaggravatedassaults\t4\n"
+
+
+def test_repeat_locations_rank_ties_and_singles(spark, scratch):
+    rows = [
+        (1, "b", incident_line(CX, CY, "ROBBERY", "40.5", "-79.9"), at(1)),
+        (2, "b", incident_line(CX, CY, "robbery", "40.5", "-79.9"), at(2)),    # same category, other case
+        (1, "b", incident_line(CX, CY, "ROBBERY", "40.5", "-79.9"), at(3)),    # delivered twice
+        (3, "b", incident_line(CX, CY, "THEFT", "40.50", "-79.9"), at(4)),     # other text, other location
+        (4, "b", incident_line(CX, CY, "THEFT", "40.50", "-79.9"), at(5)),
+        (5, "b", incident_line(CX, CY, "RAPE", "40.50", "-79.9"), at(6)),
+        (6, "b", incident_line(CX, CY, "THEFT", "40.1", "-79.1"), at(7)),      # a single incident
+        (7, "b", incident_line(CX, CY, "THEFT", "", "-79.1"), at(8)),          # no latitude
+        (8, "b", incident_line(CX, CY, "THEFT", "", "-79.1"), at(9)),
+        (9, "b", incident_line(CX, CY, "ARSON", "40.6", "-79.0"), at(10)),     # ties with the first
+        (10, "b", incident_line(CX, CY, "THEFT", "40.6", "-79.0"), at(11)),
+    ]
+    folder = write_tables(spark, scratch, incident_lines=rows)
+    got = [tuple(r) for r in jobs.incident_repeat_locations(spark, folder).orderBy("rank").collect()]
+    assert got == [(1, "-79.9,40.50", 3, 2), (2, "-79.0,40.6", 2, 2), (3, "-79.9,40.5", 2, 1)]
+    assert [tuple(r) for r in jobs.incident_repeat_locations(spark, folder, k=1).collect()] == [got[0]]
