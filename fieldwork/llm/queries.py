@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.llm import chat, neighbours, packing, secret_scan, toxicity
+from fieldwork.llm import chat, near_duplicates, neighbours, packing, repeated_passages, secret_scan, toxicity
 from fieldwork.sources.tables import fresh_dir, materialize, read_table
 
 
@@ -32,6 +32,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 35 or more words that occur elsewhere too."""
+    cleaned = repeated_passages.remove_repeated(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed",
+                          F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
 def chat_examples(conversations: DataFrame) -> DataFrame:
     """Write the formatted turns and the examples of all conversations, and digest what was written."""
     spark = conversations.sparkSession
@@ -40,6 +47,11 @@ def chat_examples(conversations: DataFrame) -> DataFrame:
     return chat.conversation_digests(turns, examples)
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to, and whether it is the one to keep."""
+    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document in sequences of 2048 tokens, with the checksum of its ids."""
     pieces = packing.pack_documents(read_table(spark, data_dir, "documents"))
