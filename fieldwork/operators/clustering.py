@@ -101,31 +101,36 @@ def _cell_links(cells: DataFrame, link: float, side: float) -> DataFrame:
     return joined.where(F.sqrt(dx * dx + dy * dy) <= link).select("a", "b").distinct()
 
 
-def connected_labels(edges: DataFrame, nodes: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_labels(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """``node, label``: the smallest node id of each connected component.
 
-    Each round a node takes the minimum of its label, its neighbours' labels and its label's label,
-    until no label changes. Labels are written out every round so a lost executor recomputes one
-    round, not the whole history.
+    Each round lowers the label of every node to the least label next to it, lowers the label of the
+    node that was its label so far in the same way, and then takes its label's label. Whole subtrees move
+    at once, so the number of rounds grows with the logarithm of a chain's length. Rounds go on until no
+    label changes. Labels are written out every round, so a lost executor recomputes one round, not the
+    whole history.
     """
     spark = nodes.sparkSession
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = materialize(both, fresh_dir(spark, "components-edges"))
-    labels = materialize(nodes.select("node", F.col("node").alias("label")),
-                         fresh_dir(spark, "components-labels"))
-    for _ in range(max_rounds):
-        from_neighbours = (both.join(labels.withColumnRenamed("node", "b"), "b")
-                           .select(F.col("a").alias("node"), "label"))
+    both = materialize(both.where("a != b").distinct(), fresh_dir(spark, "components-edges"))
+    labels = nodes.select("node", F.col("node").alias("label")).distinct()
+    if both.isEmpty():
+        return labels
+    labels = materialize(labels, fresh_dir(spark, "components-labels"))
+    changed = True
+    while changed:
+        ends = (both.join(labels.select(F.col("node").alias("a"), F.col("label").alias("old")), "a")
+                .join(labels.withColumnRenamed("node", "b"), "b").where("label < old"))
+        lower = ends.select(F.explode(F.array("a", "old")).alias("node"), "label")
         jumped = (labels.alias("l").join(labels.alias("m"), F.col("l.label") == F.col("m.node"))
-                  .select(F.col("l.node").alias("node"), F.col("m.label").alias("label")))
-        updated = (labels.unionByName(from_neighbours).unionByName(jumped)
-                   .groupBy("node").agg(F.min("label").alias("label")))
-        updated = materialize(updated, fresh_dir(spark, "components-labels"))
-        changed = (updated.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            break
+                  .where("m.label < l.label").select("l.node", "m.label"))
+        offers = lower.unionByName(jumped).groupBy("node").agg(F.min("label").alias("offer"))
+        labels = materialize(labels.join(offers, "node", "left").select(
+            "node", F.least("label", "offer").alias("label"),
+            F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed")),
+            fresh_dir(spark, "components-labels"))
+        changed = not labels.where("changed").isEmpty()
+        labels = labels.drop("changed")
     return labels
 
 
