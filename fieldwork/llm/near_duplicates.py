@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldwork.llm.words import blocks, find_words, mix, window_hashes, window_starts
@@ -37,6 +37,9 @@ FIRST_ORDERS = 2
 CELL = 1000
 #: Up to this many ids are sent to every task; more are matched by a shuffled join.
 MAX_BROADCAST_IDS = 2_000_000
+#: Components of up to this many links are found in one task; more take rounds of joins.
+MAX_LINKS_PER_TASK = 2_000_000
+_LEVELS = DEPTH - MIN_DEPTH + 1
 _SEEDS = mix(np.arange(1, 2 * ORDERS * DEPTH + 1, dtype=np.uint64)).astype(np.uint32)
 
 
@@ -66,7 +69,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             some = np.flatnonzero(bounds[1:] > bounds[:-1])
             starts = bounds[:-1][some]
             keys = np.zeros((2, last - first), np.uint64)
-            prefixes = np.zeros((last - first, ORDERS, DEPTH - MIN_DEPTH + 1), np.int64)
+            prefixes = np.zeros((last - first, ORDERS, _LEVELS), np.int64)
             if len(some):
                 keys[0, some] = np.add.reduceat(hashes, starts)
                 keys[1, some] = np.add.reduceat(mix(hashes), starts)
@@ -96,13 +99,13 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _links_of_cell(labels: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links between components, of pairs of documents that are alike enough; ``labels`` are merged."""
+    """Links from components to the least one they are joined with by pairs that are alike enough."""
     sizes = np.array([len(s) for s in sets])
     _, codes = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
     own = np.zeros(codes.max() + 1, np.int32)
     names, counts = np.unique(labels, return_counts=True)
-    links = []
+    before = labels.copy()
     # Members of the largest component are met by all others, so they need no turn of their own.
     for i in np.flatnonzero(labels != names[np.argmax(counts)]):
         other = np.flatnonzero(labels != labels[i])
@@ -113,10 +116,10 @@ def _links_of_cell(labels: np.ndarray, sets: list[np.ndarray], percent: int) ->
         shared = np.add.reduceat(own[codes], starts)[other]
         own[mine] = 0
         alike = other[100 * shared >= percent * (sizes[i] + sizes[other] - shared)]
-        for label in np.unique(labels[alike]):
-            links.append((int(labels[i]), int(label)))
-        labels[np.isin(labels, labels[alike])] = labels[i]
-    return links
+        merged = np.isin(labels, np.append(labels[alike], labels[i]))
+        labels[merged] = labels[merged].min()
+    moved = before != labels
+    return list({(int(a), int(b)) for a, b in zip(before[moved], labels[moved])})
 
 
 def _compare(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -146,27 +149,23 @@ def _compare(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .repartition("cell").sortWithinPartitions("cell").mapInArrow(link, "a long, b long"))
 
 
-def _region(order: Column, depth: int) -> Column:
-    return F.get("prefixes", order * (DEPTH - MIN_DEPTH + 1) + (depth - MIN_DEPTH))
-
-
 def _shared(members: DataFrame, key: str) -> DataFrame:
     """How many documents each key has, for keys with at least two."""
     return members.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
 
 
-def _narrowed(members: DataFrame) -> DataFrame:
-    """``cell, doc_id``: regions, with longer prefixes where more than CELL documents share one."""
-    done, left = None, members
-    for depth in range(MIN_DEPTH, DEPTH + 1):
-        sized = left.join(_shared(left, f"d{depth}"), f"d{depth}")
-        fits = sized.where(F.col("n") <= CELL).select(F.col(f"d{depth}").alias("cell"), "doc_id")
-        done = fits if done is None else done.unionByName(fits)
-        left = sized.where(F.col("n") > CELL).drop("n")
-    # Even the longest prefix is crowded: parts of it are compared here, the rest in the next step.
-    parts = left.join(_shared(left, f"d{DEPTH}"), f"d{DEPTH}")
-    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / CELL).cast("long"))
-    return done.unionByName(parts.select(F.xxhash64(f"d{DEPTH}", part).alias("cell"), "doc_id"))
+def _narrowed(signatures: DataFrame) -> DataFrame:
+    """``cell, doc_id``: regions of the first orders, each document under its shortest prefix that at most
+    CELL documents share. Where even the longest is crowded, parts of it are compared here, and the rest
+    in the next step."""
+    prefixes = signatures.select("doc_id", F.posexplode(F.slice("prefixes", 1, FIRST_ORDERS * _LEVELS))).select(
+        "doc_id", F.floor(F.col("pos") / _LEVELS).alias("order"), (F.col("pos") % _LEVELS).alias("level"),
+        F.col("col").alias("prefix"))
+    sized = prefixes.join(_shared(prefixes, "prefix"), "prefix")
+    best = (sized.where((F.col("n") <= CELL) | (F.col("level") == _LEVELS - 1)).groupBy("doc_id", "order")
+            .agg(F.min(F.struct("level", "prefix", "n")).alias("best")))
+    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("best.n") / CELL).cast("long"))
+    return best.select(F.xxhash64("best.prefix", part).alias("cell"), "doc_id")
 
 
 def _grid(members: DataFrame) -> DataFrame:
@@ -189,6 +188,31 @@ def _grid(members: DataFrame) -> DataFrame:
             .select(F.xxhash64("region", "at.r", "at.c").alias("cell"), "doc_id", "label"))
 
 
+def _components(links: DataFrame, most: int = MAX_LINKS_PER_TASK) -> DataFrame:
+    """``node, label``: the least node of its component, for every node that has a link."""
+    if links.count() > most:
+        return connected_labels(links, links.select(F.explode(F.array("a", "b")).alias("node")))
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parent: dict[int, int] = {}
+
+        def root(node: int) -> int:
+            while parent.setdefault(node, node) != node:
+                parent[node] = node = parent[parent[node]]
+            return node
+
+        for batch in batches:
+            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+                a, b = root(a), root(b)
+                parent[max(a, b)] = min(a, b)
+        nodes = list(parent)
+        yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(map(root, nodes), pa.int64())],
+                                         ["node", "label"])
+
+    return materialize(links.repartition(1).mapInArrow(join, "node long, label long"),
+                       fresh_dir(links.sparkSession, "near-duplicates-labels"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept``: one row per document of ``docs``.
 
@@ -207,23 +231,21 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
                           fresh_dir(spark, "near-duplicates-classes"))
     first = named.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
 
-    orders = first.select("doc_id", "prefixes", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("order"))
-    regions = orders.select("doc_id", "order", _region(F.col("order"), MIN_DEPTH).alias("region"))
+    regions = first.select("doc_id", F.posexplode(F.transform(
+        F.sequence(F.lit(0), F.lit(ORDERS - 1)), lambda i: F.get("prefixes", i * _LEVELS)))).select(
+        "doc_id", F.col("col").alias("region"))
     members = materialize(regions.join(_shared(regions, "region").select("region"), "region"),
                           fresh_dir(spark, "near-duplicates-regions"))
-    ids = members.select("doc_id").distinct()
+    ids = materialize(members.select("doc_id").distinct(), fresh_dir(spark, "near-duplicates-ids"))
     sets = materialize(join_small(texts, ids, ["doc_id"], MAX_BROADCAST_IDS)
                        .mapInArrow(_sets, "doc_id long, shingles binary"), fresh_dir(spark, "near-duplicates-sets"))
 
-    deep = first.join(ids, "doc_id", "left_semi").select(
-        "doc_id", "prefixes", F.explode(F.sequence(F.lit(0), F.lit(FIRST_ORDERS - 1))).alias("order")).select(
-        "doc_id", *(_region(F.col("order"), d).alias(f"d{d}") for d in range(MIN_DEPTH, DEPTH + 1)))
-    links = materialize(_compare(_narrowed(deep).withColumn("label", F.col("doc_id")), sets, percent),
-                        fresh_dir(spark, "near-duplicates-links"))
-    labels = connected_labels(links, ids.withColumnRenamed("doc_id", "node"))
-    labelled = members.join(labels.withColumnRenamed("node", "doc_id"), "doc_id")
+    cells = _narrowed(first.join(ids, "doc_id", "left_semi")).withColumn("label", F.col("doc_id"))
+    links = materialize(_compare(cells, sets, percent), fresh_dir(spark, "near-duplicates-links"))
+    labelled = members.join(_components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "region", "doc_id", F.coalesce("label", "doc_id").alias("label"))
     more = materialize(_compare(_grid(labelled), sets, percent), fresh_dir(spark, "near-duplicates-links"))
-    labels = connected_labels(links.unionByName(more), ids.withColumnRenamed("doc_id", "node"))
+    labels = _components(links.unionByName(more))
 
     component = classes.join(labels.withColumnRenamed("node", "class_id"), "class_id", "left").select(
         "key1", "key2", F.coalesce("label", "class_id").alias("component_id"))

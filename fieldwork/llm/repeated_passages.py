@@ -78,6 +78,7 @@ def _sketch(texts: DataFrame, size: int, width: int) -> list[np.ndarray]:
                 parts, slots = [], []
                 for row in range(SKETCH_ROWS):
                     slot = np.sort(_slots(chosen, row, width))
+                    slot = slot[np.append(np.ones(min(2, len(slot)), bool), slot[2:] != slot[:-2])]  # two will do
                     cuts = np.searchsorted(slot, np.arange((1 << width - _PART) + 1) << _PART)
                     low = (slot & (1 << _PART) - 1).astype("<u4")
                     for part in np.flatnonzero(np.diff(cuts)):
@@ -87,24 +88,29 @@ def _sketch(texts: DataFrame, size: int, width: int) -> list[np.ndarray]:
                                                  ["part", "slots"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[int, np.ndarray] = {}
+        def twice() -> pa.RecordBatch:
+            seen = np.bincount(np.concatenate(slots), minlength=1 << _PART)
+            return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()),
+                                               pa.array([np.packbits(seen > 1).tobytes()], pa.binary())],
+                                              ["part", "bits"])
+
+        part, slots = -1, []
         for batch in batches:
-            for part, slots in zip(batch["part"].to_pylist(), batch["slots"]):
-                counter = counts.setdefault(part, np.zeros(2 << _PART - 3, np.uint8))
-                slot = np.frombuffer(slots.as_buffer(), "<u4")
-                once, twice = counter[:1 << _PART - 3], counter[1 << _PART - 3:]
-                seen = np.bincount(slot, minlength=1 << _PART)
-                first = np.packbits(seen > 0)
-                twice |= np.packbits(seen > 1) | (once & first)
-                once |= first
-        for part, counter in counts.items():
-            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()),
-                                              pa.array([counter[1 << _PART - 3:].tobytes()], pa.binary())],
-                                             ["part", "bits"])
+            for now, more in zip(batch["part"].to_pylist(), batch["slots"]):
+                if now != part and slots:
+                    yield twice()
+                    slots = []
+                part = now
+                slots.append(np.frombuffer(more.as_buffer(), "<u4"))
+                if len(slots) > 4096:  # keep at most two of each, so a part's memory has a bound
+                    slot = np.sort(np.concatenate(slots))
+                    slots = [slot[np.append(np.ones(min(2, len(slot)), bool), slot[2:] != slot[:-2])]]
+        if slots:
+            yield twice()
 
     bits = [np.zeros(1 << width - 3, np.uint8) for _ in range(SKETCH_ROWS)]
-    merged = texts.mapInArrow(count, "part int, slots binary").repartition("part").mapInArrow(
-        merge, "part int, bits binary")
+    merged = texts.mapInArrow(count, "part int, slots binary").repartition("part")
+    merged = merged.sortWithinPartitions("part").mapInArrow(merge, "part int, bits binary")
     for found in merged.collect():  # as many bytes as the sketch has, whatever the corpus
         row, part = divmod(found["part"], 1 << width - _PART)
         bits[row][part << _PART - 3:part + 1 << _PART - 3] = np.frombuffer(found["bits"], np.uint8)
