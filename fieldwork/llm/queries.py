@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.llm import chat, near_duplicates, neighbours, packing, repeated_passages, secret_scan, toxicity
+from fieldwork.llm import chat, decontamination, id_files, language_model, near_duplicates, neighbours, packing, \
+    repeated_passages, secret_scan, toxicity
 from fieldwork.sources.tables import fresh_dir, materialize, read_table
 
 
@@ -18,6 +19,12 @@ def _in_fold(doc_id: str, folds: int):
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == 0
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the place and similarity of the best match."""
+    return decontamination.find_leaks(read_table(spark, data_dir, "documents"),
+                                      read_table(spark, data_dir, "benchmark"))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest other vectors of every vector whose id is divisible by 50."""
     return neighbours.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
@@ -39,6 +46,15 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
 
 
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model of nine tenths of them, and under plain word counts."""
+    docs = read_table(spark, data_dir, "documents")
+    model = language_model.train(docs.where(~_in_fold("doc_id", 10)))
+    return language_model.score(docs, model).select(
+        "doc_id", _in_fold("doc_id", 10).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
 def chat_examples(conversations: DataFrame) -> DataFrame:
     """Write the formatted turns and the examples of all conversations, and digest what was written."""
     spark = conversations.sparkSession
@@ -47,6 +63,13 @@ def chat_examples(conversations: DataFrame) -> DataFrame:
     return chat.conversation_digests(turns, examples)
 
 
+def written_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of every document to files, and read each one's place and checksum back."""
+    path = fresh_dir(spark, "token-ids")
+    id_files.write_ids(read_table(spark, data_dir, "documents"), path)
+    return id_files.read_ids(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates that every document belongs to, and whether it is the one to keep."""
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
