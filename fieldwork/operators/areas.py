@@ -43,16 +43,14 @@ def join_small(big: DataFrame, small: DataFrame, on: str | list[str], max_rows:
 def incidents_in_areas(records: DataFrame, areas: DataFrame,
                        max_broadcast_keys: int = MAX_BROADCAST_AREA_KEYS) -> DataFrame:
     """Each (area, record) pair where the record's category is one of the area's and it lies within
-    the area's radius. Records are de-duplicated by line id first. Columns: the area's columns and
+    the area's radius. Copies of a record are removed last, when only matches are left. Columns: the area's columns and
     ``line_id, category, lat, lon, distance_ft``."""
     usable = records.where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    distinct = one_per_line_id(usable.select("line_id", "x", "y", "category", "lat", "lon"))
-    keyed = distinct.withColumn("category_key", category_key())
+    keyed = usable.select("line_id", "x", "y", "category", "lat", "lon").withColumn("category_key", category_key())
     joined = join_small(keyed, area_keys(areas), "category_key", max_broadcast_keys)
     distance = planar_distance("x", "y", F.col("center_x"), F.col("center_y"))
-    return (joined.withColumn("distance_ft", distance)
-            .where(F.col("distance_ft") <= radius_feet(F.col("radius_m")))
-            .drop("category_key"))
+    near = joined.withColumn("distance_ft", distance).where(F.col("distance_ft") <= radius_feet(F.col("radius_m")))
+    return one_per_line_id(near.drop("category_key"))
 
 
 def area_counts(records: DataFrame, areas: DataFrame) -> DataFrame:

@@ -188,7 +188,7 @@ def arrival_lag(records: DataFrame, allowance_hours: float = 6.0, accuracy: int
     """
     dated = records.where(F.col("occurred").isNotNull()).select(
         "line_id", "category", "occurred", "received_at")
-    lag_hours = F.timestamp_diff("SECOND", F.col("occurred"), F.col("received_at")) / 3600.0
+    lag_hours = (F.col("received_at") - F.col("occurred")).cast("interval second").cast("long") / 3600.0
     delays = one_per_line_id(dated).select(category_key().alias("category"), lag_hours.alias("lag"))
     summary = delays.groupBy("category").agg(
         F.count(F.lit(1)).alias("n"),

@@ -125,7 +125,9 @@ def records_and_rejects(lines: DataFrame) -> DataFrame:
         F.when(is_record, _field(fields, 7)).alias("lat"),
         F.when(is_record, _field(fields, 8)).alias("lon"),
         F.explode(outcomes).alias("outcome"))
-    return one_per_line_id(typed)
+    # Only rejects carry the raw text, so good records travel and are stored without it.
+    raw = {c: F.when(F.col("outcome") == "reject", F.col(c)) for c in ("source_file", "line", "reason")}
+    return one_per_line_id(typed.withColumns(raw))
 
 
 def has_xy(records: DataFrame) -> Column:

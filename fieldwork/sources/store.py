@@ -32,7 +32,9 @@ class BatchStore:
     def _log(self) -> list[Row]:
         try:
             return self.spark.read.parquet(self.log_path).orderBy("seq").collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
 
     def committed_units(self) -> list[str]:
@@ -76,9 +78,13 @@ class BatchStore:
         return True
 
 
-def ordered_batches(lines: DataFrame, batch: str, arrival: str = "received_at") -> list[str]:
-    """Batch keys in order of their earliest arrival (ties by key); one row per batch reaches the
-    driver, never the rows themselves."""
-    order = (lines.groupBy(F.col(batch).alias("batch")).agg(F.min(arrival).alias("first"))
-             .orderBy("first", "batch"))
-    return [str(r["batch"]) for r in order.collect()]
+def ordered_batches(lines: DataFrame, batch: str, arrival: str = "received_at") -> list[tuple[str, str]]:
+    """``key, unit`` of every batch in order of earliest arrival (ties by key).
+
+    The unit names the batch as it is now, by its number of rows and latest arrival, so a batch that has
+    grown since it was merged is a new unit. One row per batch reaches the driver, never the rows themselves.
+    """
+    order = (lines.groupBy(F.col(batch).alias("batch"))
+             .agg(F.min(arrival).alias("first"), F.max(arrival).cast("string").alias("latest"),
+                  F.count(F.lit(1)).alias("n")).orderBy("first", "batch"))
+    return [(str(r["batch"]), f"{r['batch']} ({r['n']} rows up to {r['latest']})") for r in order.collect()]

@@ -91,7 +91,9 @@ def readings_and_rejects(lines: DataFrame) -> DataFrame:
         F.when(ok, quality).alias("quality"),
         F.when(ok, (temperature != MISSING_TEMPERATURE) & quality.isin(*ACCEPTED_QUALITIES)).alias("accepted"),
         F.when(ok, F.lit("reading")).otherwise(F.lit("reject")).alias("outcome"))
-    return one_per_line_id(typed)
+    # Only rejects carry the raw text, so good records travel and are stored without it.
+    raw = {c: F.when(F.col("outcome") == "reject", F.col(c)) for c in ("source_file", "line", "reason")}
+    return one_per_line_id(typed.withColumns(raw))
 
 
 def accepted_readings(lines: DataFrame) -> DataFrame:

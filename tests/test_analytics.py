@@ -118,3 +118,9 @@ def test_chains_without_broadcast_agree(spark, data_root):
     a = sorted(map(tuple, proximity_clusters(points, 25.0).collect()))
     b = sorted(map(tuple, proximity_clusters(points, 25.0, max_broadcast_cells=0).collect()))
     assert a == b
+
+
+def test_long_chain_whose_ids_fall_towards_its_end_is_one_cluster(spark):
+    points = spark.createDataFrame([(1000 - i, 24.0 * i, 0.0) for i in range(260)], "line_id long, x double, y double")
+    rows = proximity_clusters(points).collect()
+    assert {(r["cluster_id"], r["cluster_size"]) for r in rows} == {(741, 260)}
