@@ -105,7 +105,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", settings: Se
             doc, feature = _features(find_words(data, offsets, lower=True, breaks=_BREAKS))
             keys = np.unique((doc << BITS) | feature)
             cuts = np.searchsorted(keys, np.arange(last - first + 1) << BITS)
-            keys &= (1 << BITS) - 1
+            keys = (keys & (1 << BITS) - 1).astype(np.int32)
             examples += [keys[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
         model = _fit(examples, pdf["_label"].to_numpy(), settings)
         return pd.DataFrame({"features": [model.features.astype("<i8").tobytes()],
