@@ -15,7 +15,12 @@ from fieldwork.llm import decontamination, near_duplicates, packing, secret_scan
 from fieldwork.sources.tables import fresh_dir, materialize, read_table
 
 
+#: Documents handed to a Python worker at a time; the default of 10,000 takes much memory with whole texts.
+BATCH_ROWS = 2000
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return toxicity.reject_toxic(docs, read_table(spark, sf_dir, "labels"))
 
 

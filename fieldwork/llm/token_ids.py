@@ -20,7 +20,7 @@ from fieldwork.llm.words import blocks, hash_spans
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 #: Distinct words a worker remembers before it starts afresh.
-MAX_CACHED = 1_000_000
+MAX_CACHED = 500_000
 _ASCII = np.arange(256)
 _WHITE = np.isin(_ASCII, [*range(9, 14), *range(28, 33)])
 _ALNUM = np.array([chr(c).isalnum() and c < 128 for c in _ASCII])
