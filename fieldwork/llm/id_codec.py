@@ -3,10 +3,10 @@
 Ids are cut into blocks that are coded independently, each from a fresh model, with a checksum of its own,
 so a reader can start anywhere and damage stays in one block. Two contexts predict the next id: what last
 followed the previous two ids (order 2) and what last followed the previous one (order 1). An adaptive
-distribution says how far each is to be trusted, separately for when they agree, and how large the id is if
-both are wrong (order 0). The range coder then spends as many bits as the outcome was unlikely.
+distribution says how far each is to be trusted, and how large the id is if both are wrong (order 0). The range coder then spends as many bits as the outcome was unlikely.
 
-Blocks are coded side by side: every step handles the next id of all blocks with array operations.
+Blocks are coded side by side: every step handles the next id of all blocks with array operations. Tables
+therefore have one column for each block.
 """
 
 from __future__ import annotations
@@ -16,147 +16,156 @@ import zlib
 
 import numpy as np
 
-MAGIC = b"IDS1"
+MAGIC = b"IDS2"
 BLOCK = 2048
 #: Blocks are shortened, down to SHORTEST ids, until there are this many to code side by side.
 WIDE, SHORTEST = 512, 128
-#: An id's size is its number of binary digits up to 16; the last size stands for 32 plain digits.
-ORDER_2, ORDER_1, SIZES = 0, 1, 18
-OUTCOMES = 2 + SIZES
+#: Outcomes: either context is right, or the id has at most 8 binary digits, 9, 10 and so on to 16, or more.
+ORDER_2, ORDER_1, SMALL, LARGE = 0, 1, 2, 11
+OUTCOMES = LARGE + 1
+#: Plain digits that follow an outcome: all but the first, which is known to be 1. A large id has 32 more.
+_DIGITS = np.array([0, 0, 8, *range(8, 16), 0])
 _PRECISION, _RATE = 14, 5
 _SLOTS = 1 << 10
-_WORD, _LIMIT, _LOW = 16, np.int64(1 << 32), np.int64((1 << 32) - 1)
-_MASK = np.int64((1 << 48) - 1)
-#: What each cumulative distribution moves towards after an outcome; every outcome keeps some share.
-_FLOOR = 34
-_TARGETS = np.array([[_FLOOR * j + ((1 << _PRECISION) - _FLOOR * OUTCOMES) * (j > outcome)
-                      for j in range(OUTCOMES + 1)] for outcome in range(OUTCOMES)], np.int16)
+#: The coder's range has up to 62 binary digits; below 31 of them, the top 32 of its lower end are written.
+_WORD, _KEPT = 32, 30
+#: What a cumulative distribution moves towards: every outcome keeps some share, the latest has the rest.
+_SHARE = 34
+_FLOOR = (_SHARE * np.arange(OUTCOMES + 1)).astype(np.int16)[:, None]
+_REST = np.int16((1 << _PRECISION) - _SHARE * OUTCOMES)
+_BORDER = np.arange(OUTCOMES + 1, dtype=np.int16)[:, None]
 
 
 class _Model:
     """Predictions for the next id of every block."""
 
     def __init__(self, blocks: int):
-        self.rows = np.arange(blocks)
-        start = (np.arange(OUTCOMES + 1) << _PRECISION) // OUTCOMES
-        self.share = np.tile(start.astype(np.int16), (2 * blocks, 1))
-        self.after_one = np.zeros(blocks * _SLOTS, np.uint32)
-        self.after_two = np.zeros(blocks * _SLOTS, np.uint32)
-        self.last = np.zeros(blocks, np.int64)
-        self.before = np.zeros(blocks, np.int64)
-
-    def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Predicted ids of order 2 and order 1, and the row of each block's distribution."""
-        base = self.rows * _SLOTS
-        self.one = base + (self.last * 40503 >> 4) % _SLOTS
-        self.two = base + (self.last * 40503 + self.before * 60493 >> 4) % _SLOTS
-        two, one = self.after_two[self.two], self.after_one[self.one]
-        return two, one, 2 * self.rows + (two == one)
-
-    def learn(self, ids: np.ndarray, row: np.ndarray, outcome: np.ndarray) -> None:
-        share = self.share[row]
-        self.share[row] = share + (_TARGETS[outcome] - share >> _RATE)
+        self.column = np.arange(blocks)
+        start = ((np.arange(OUTCOMES + 1) << _PRECISION) // OUTCOMES).astype(np.int16)
+        self.share = np.repeat(start[:, None], blocks, axis=1)
+        self.after_one = np.zeros(blocks * _SLOTS, np.int64)
+        self.after_two = np.zeros(blocks * _SLOTS, np.int64)
+        self.base = self.column * _SLOTS
+        self.last = self.before = np.zeros(blocks, np.int64)
+
+    def predict(self) -> tuple[np.ndarray, np.ndarray]:
+        """Predicted ids of order 2 and order 1."""
+        one = self.last * 40503
+        self.two = self.base + (one + self.before * 60493 >> 4 & _SLOTS - 1)
+        self.one = self.base + (one >> 4 & _SLOTS - 1)
+        return self.after_two[self.two], self.after_one[self.one]
+
+    def span(self, outcome: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each block's outcome starts in its distribution, and its size there."""
+        at = outcome * len(self.column) + self.column
+        flat = self.share.ravel()
+        start = flat[at].astype(np.int64)
+        return start, flat[at + len(self.column)] - start
+
+    def learn(self, ids: np.ndarray, outcome: np.ndarray) -> None:
+        change = outcome.astype(np.int16) - _BORDER
+        change >>= 15  # all digits are set in the borders above the outcome
+        change &= _REST
+        change += _FLOOR
+        change -= self.share
+        change >>= _RATE
+        self.share += change
         self.after_one[self.one] = self.after_two[self.two] = ids
-        self.before, self.last = self.last, ids.astype(np.int64)
+        self.before, self.last = self.last, ids
 
 
-def _sizes(ids: np.ndarray) -> np.ndarray:
-    digits = np.frexp(ids.astype(np.float64))[1].astype(np.int64)
-    return np.minimum(digits, SIZES - 1)
-
-
-#: Digits that follow an outcome: all but the first, which is known to be 1.
-_REST = np.array([0, 0, 0, *range(SIZES - 2), 32])
-
-
-def _narrow(low: np.ndarray, width: np.ndarray, start: np.ndarray, size: np.ndarray,
-            bits: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-    unit = width >> bits
-    return low + start * unit, size * unit
-
-
-def _settled(low: np.ndarray, width: np.ndarray) -> np.ndarray:
-    """Blocks whose first word is settled or must be, because their range has become narrow. In the second
-    case the range is cut at the next word border."""
-    same = (low ^ (low + width)) >> 32 == 0
-    at = np.flatnonzero(same | (width < _LIMIT))
-    cut = at[~same[at]]
-    width[cut] = -low[cut] & _LOW
-    return at
+def _outcomes(ids: np.ndarray) -> np.ndarray:
+    """The outcome that tells each id's size."""
+    digits = np.frexp(ids.astype(np.float64))[1]
+    return np.clip(digits - 8 + SMALL, SMALL, LARGE).astype(np.int64)
 
 
 def _encode_blocks(ids: np.ndarray) -> list[bytes]:
     blocks, steps = ids.shape
     model = _Model(blocks)
-    low, width = np.zeros(blocks, np.int64), np.full(blocks, _MASK)
-    out, used = np.zeros((blocks, 4 * steps + 8), "<u2"), np.zeros(blocks, np.int64)
-
-    def flush() -> None:
-        while len(at := _settled(low, width)):
-            out[at, used[at]] = low[at] >> 32
-            used[at] += 1
-            low[at] = low[at] << _WORD & _MASK
-            width[at] <<= _WORD
-
-    sizes = _sizes(ids)
-    for step in range(steps):
-        now, size = ids[:, step], sizes[:, step]
-        two, one, row = model.predict()
-        outcome = np.where(now == two, ORDER_2, np.where(now == one, ORDER_1, 2 + size))
-        start = model.share[row, outcome].astype(np.int64)
-        low, width = _narrow(low, width, start, model.share[row, outcome + 1] - start, _PRECISION)
-        flush()
-        rest = _REST[outcome]
-        plain = now.astype(np.int64)
-        for digits in (rest,) if rest.max() <= 16 else (np.minimum(rest, 16), np.maximum(rest - 16, 0)):
-            rest = rest - digits
-            low, width = _narrow(low, width, plain >> rest & (1 << digits) - 1, 1, digits)
-            flush()
-        model.learn(now, row, outcome)
-    for _ in range(3):
-        out[model.rows, used] = low >> 32
-        used += 1
-        low = low << _WORD & _MASK
-    return [words[:n].tobytes() for words, n in zip(out, used)]
+    low, width = np.zeros(blocks, np.int64), np.full(blocks, 1 << _WORD + _KEPT)
+    sizes = np.ascontiguousarray(_outcomes(ids).T)
+    room = steps + 2 * int((sizes == LARGE).any(axis=1).sum()) + 2
+    out, at = np.zeros(blocks * room, np.int64), np.arange(blocks) * room
+
+    def put(plain: np.ndarray, digits: np.ndarray) -> None:
+        """Narrow every range to some plain digits, then write the word of those that became narrow."""
+        nonlocal low, width, at
+        width = width >> digits
+        low = low + plain * width
+        out[at] = word = low >> _KEPT
+        narrow = width >> _KEPT == 0
+        at = at + narrow
+        shift = narrow * _WORD
+        low = low - (word * narrow << _KEPT) << shift
+        width = width << shift
+
+    for now, size in zip(np.ascontiguousarray(ids.T).astype(np.int64), sizes):
+        two, one = model.predict()
+        outcome = np.where(now == two, ORDER_2, np.where(now == one, ORDER_1, size))
+        start, share = model.span(outcome)
+        unit = width >> _PRECISION
+        low, width = low + start * unit, share * unit
+        digits = _DIGITS[outcome]
+        put(now & (1 << digits) - 1, digits)
+        large = outcome == LARGE
+        if large.any():
+            put((now >> 16) * large, 16 * large)
+            put((now & 0xFFFF) * large, 16 * large)
+        model.learn(now, outcome)
+    out[at] = low >> _KEPT
+    out[at + 1] = (low & (1 << _KEPT) - 1) << _WORD - _KEPT
+    while len(over := np.flatnonzero(out >> _WORD)):  # carry into the word before
+        out[over] &= (1 << _WORD) - 1
+        out[over - 1] += 1
+    used = at + 2 - np.arange(blocks) * room
+    return [words[:n].astype("<u4").tobytes() for words, n in zip(out.reshape(blocks, room), used)]
 
 
 def _decode_blocks(payloads: list[bytes], steps: int) -> np.ndarray:
     blocks = len(payloads)
     model = _Model(blocks)
-    longest = max(map(len, payloads)) // 2 + 4
-    words = np.zeros((blocks, longest), np.int64)
+    room = max(map(len, payloads)) // 4 + 4
+    words = np.zeros((blocks, room), np.int64)
     for row, payload in zip(words, payloads):
-        row[:len(payload) // 2] = np.frombuffer(payload, "<u2")
-    code = words[:, 0] << 32 | words[:, 1] << 16 | words[:, 2]
-    used = np.full(blocks, 3)
-    low, width = np.zeros(blocks, np.int64), np.full(blocks, _MASK)
-    ids = np.zeros((blocks, steps), np.uint32)
-
-    def flush() -> None:
-        while len(at := _settled(low, width)):
-            code[at] = (code[at] << _WORD & _MASK) | words[at, np.minimum(used[at], longest - 1)]
-            used[at] += 1
-            low[at] = low[at] << _WORD & _MASK
-            width[at] <<= _WORD
+        row[:len(payload) // 4] = np.frombuffer(payload, "<u4")
+    behind = _WORD - _KEPT
+    above = words[:, 0] << _KEPT | words[:, 1] >> behind  # how far the code lies above the range's lower end
+    words = ((words[:, 1:-1] & (1 << behind) - 1) << _KEPT | words[:, 2:] >> behind).ravel()
+    at, last = np.arange(blocks) * (room - 2), np.arange(1, blocks + 1) * (room - 2) - 1
+    width = np.full(blocks, 1 << _WORD + _KEPT)
+    ids = np.zeros((steps, blocks), np.uint32)
+
+    def take(digits: np.ndarray) -> np.ndarray:
+        """Read some plain digits, then the next word where the range became narrow."""
+        nonlocal above, width, at
+        width = width >> digits
+        plain = above // width
+        above = above - plain * width
+        narrow = width >> _KEPT == 0
+        shift = narrow * _WORD
+        above = above << shift | words[at] * narrow
+        width = width << shift
+        at = np.minimum(at + narrow, last)
+        return plain
 
     for step in range(steps):
-        two, one, row = model.predict()
-        value = (code - low) // (width >> _PRECISION)
-        outcome = np.minimum((model.share[row] <= value[:, None]).sum(axis=1) - 1, OUTCOMES - 1)
-        start = model.share[row, outcome].astype(np.int64)
-        low, width = _narrow(low, width, start, model.share[row, outcome + 1] - start, _PRECISION)
-        flush()
-        rest = _REST[outcome]
-        now = np.where(outcome == ORDER_2, two, np.where(outcome == ORDER_1, one, (outcome > 2) & (rest < 32))
-                       ).astype(np.int64)
-        for digits in (rest,) if rest.max() <= 16 else (np.minimum(rest, 16), np.maximum(rest - 16, 0)):
-            part = np.where(digits > 0, (code - low) // (width >> digits), 0)
-            low, width = _narrow(low, width, part, 1, digits)
-            flush()
-            now = now << digits | part
-        ids[:, step] = now
-        model.learn(ids[:, step], row, outcome)
-    return ids
+        two, one = model.predict()
+        unit = width >> _PRECISION
+        value = np.minimum(above // unit, (1 << _PRECISION) - 1).astype(np.int16)
+        outcome = np.add.reduce(model.share[1:] <= value, axis=0, dtype=np.int8).astype(np.int64)
+        start, share = model.span(outcome)
+        above, width = above - start * unit, share * unit
+        digits = _DIGITS[outcome]
+        plain = take(digits) + ((outcome > SMALL) << digits)
+        now = np.where(outcome == ORDER_2, two, np.where(outcome == ORDER_1, one, plain))
+        large = outcome == LARGE
+        if large.any():
+            high = take(16 * large)
+            now = np.where(large, high << 16 | take(16 * large), now)
+        ids[step] = now
+        model.learn(now, outcome)
+    return np.ascontiguousarray(ids.T)
 
 
 def encode(ids: np.ndarray) -> bytes:

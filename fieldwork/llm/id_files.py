@@ -19,7 +19,7 @@ from fieldwork.llm.id_codec import decode, encode
 from fieldwork.llm.token_ids import default_tokenizer, encode_texts
 
 #: A segment is closed when it has this many ids.
-SEGMENT = 2_000_000
+SEGMENT = 4_000_000
 FILES = "part long, segment long, n_ids long, doc_ids binary, n_tokens binary, ids binary"
 
 
