@@ -2,6 +2,7 @@
 
     spark-submit --py-files fieldwork.zip fieldwork/__main__.py text_report /data/tables --term tion
     python -m fieldwork radius_count /data/tables --output /shared/out/radius
+    python -m fieldwork raw_incident_report /data/incidents.txt --output /shared/out/report
 
 ``text_report`` prints the corpus profile and the lines containing the term. Any other job name from
 :mod:`fieldwork.plans` runs that job; its result is shown, or written as Parquet with ``--save``.
@@ -15,9 +16,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from fieldwork.plans import analytics, incidents, incremental, maps, text, weather
+from fieldwork.plans import analytics, incidents, incremental, maps, raw_files, text, weather
 
-MODULES = (text, incidents, weather, maps, incremental, analytics)
+MODULES = (text, incidents, weather, maps, incremental, analytics, raw_files)
 
 
 def find_job(name: str):
@@ -31,7 +32,7 @@ def find_job(name: str):
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="fieldwork", description=__doc__.split("\n")[0])
     parser.add_argument("job")
-    parser.add_argument("data_dir", help="folder holding <table>.parquet inputs")
+    parser.add_argument("data_dir", help="folder holding <table>.parquet inputs; for raw_* jobs a text file or folder")
     parser.add_argument("--term", help="search term (line searches)")
     parser.add_argument("--needle", help="token needle (token search)")
     parser.add_argument("--output", help="folder for the files the job writes")

@@ -74,17 +74,21 @@ def labelled_count(records: DataFrame, label: str) -> DataFrame:
     return records.groupBy(F.lit(label).alias("label")).agg(F.count(F.lit(1)).alias("n"))
 
 
+def _once_each(records: DataFrame) -> DataFrame:
+    """One row per line id; records of raw files have none, so each of them counts."""
+    return one_per_line_id(records.select("line_id")) if "line_id" in records.columns else records
+
+
 def category_count(records: DataFrame, categories: Sequence[str], label: str) -> DataFrame:
-    """One combined count of the records of ``categories`` under ``label``; one row per line id."""
-    chosen = records.where(of_categories(categories)).select("line_id")
-    return labelled_count(one_per_line_id(chosen), label)
+    """One combined count of the records of ``categories`` under ``label``."""
+    return labelled_count(_once_each(records.where(of_categories(categories))), label)
 
 
 def radius_count(records: DataFrame, categories: Sequence[str], center: tuple[float, float],
                  radius_m: float, label: str) -> DataFrame:
     """Count of the records of ``categories`` within ``radius_m`` metres of ``center``."""
-    chosen = records.where(of_categories(categories) & near(center, radius_m)).select("line_id")
-    return labelled_count(one_per_line_id(chosen), label)
+    chosen = records.where(of_categories(categories) & near(center, radius_m))
+    return labelled_count(_once_each(chosen), label)
 
 
 def category_counts(records: DataFrame) -> DataFrame:

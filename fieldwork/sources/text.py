@@ -11,9 +11,9 @@ from fieldwork.functions.text import body_lines
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row (``line``) per line of a text file, folder or glob; blank lines are rows.
 
-    Lines end at LF, CR or CRLF and a final ending adds no row.
+    Files in subfolders are read too. Lines end at LF, CR or CRLF and a final ending adds no row.
     """
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    return spark.read.option("recursiveFileLookup", "true").text(path).withColumnRenamed("value", "line")
 
 
 def split_documents(files: DataFrame, body_col: str = "body", id_cols: tuple[str, ...] = ("file_id",)

@@ -72,10 +72,10 @@ def parse_weather(lines: DataFrame) -> DataFrame:
     return one_per_line_id(parse_weather_lines(lines).select(*READING_COLUMNS))
 
 
-def readings_and_rejects(lines: DataFrame) -> DataFrame:
-    """Both outputs of parsing in one pass, one row per ``line_id``: ``outcome`` is ``reading`` for a
-    well-formed line (typed columns set) and ``reject`` for a malformed one (``reason`` set). Written
-    with ``partitionBy("outcome")`` this gives both tables from a single read of the lines."""
+def tagged_lines(lines: DataFrame) -> DataFrame:
+    """Every line, copies included, as a reading or a reject: ``outcome`` is ``reading`` for a well-formed
+    line (typed columns set) and ``reject`` for a malformed one (``reason``, ``line`` and ``source_file``
+    set). Lines of raw files carry no ``line_id``."""
     df = with_reason(lines)
     ok = F.col("reason").isNull()
     text = F.col("_text")
@@ -83,7 +83,7 @@ def readings_and_rejects(lines: DataFrame) -> DataFrame:
     quality = F.substring(text, 93, 1)
     temperature = F.substring(text, 88, 5).try_cast("int")
     typed = df.select(
-        "line_id", "source_file", "line", "reason",
+        *[c for c in ("line_id",) if c in lines.columns], "source_file", "line", "reason",
         F.when(ok, F.substring(text, 5, 11)).alias("station"),
         F.when(ok, F.substring(text, 16, 4)).alias("year"),
         F.when(ok & month.rlike(MONTH_PATTERN), month.cast("int")).alias("month"),
@@ -93,7 +93,13 @@ def readings_and_rejects(lines: DataFrame) -> DataFrame:
         F.when(ok, F.lit("reading")).otherwise(F.lit("reject")).alias("outcome"))
     # Only rejects carry the raw text, so good records travel and are stored without it.
     raw = {c: F.when(F.col("outcome") == "reject", F.col(c)) for c in ("source_file", "line", "reason")}
-    return one_per_line_id(typed.withColumns(raw))
+    return typed.withColumns(raw)
+
+
+def readings_and_rejects(lines: DataFrame) -> DataFrame:
+    """Both outputs of parsing in one pass, one row per ``line_id`` (see :func:`tagged_lines`). Written
+    with ``partitionBy("outcome")`` this gives both tables from a single read of the lines."""
+    return one_per_line_id(tagged_lines(lines))
 
 
 def accepted_readings(lines: DataFrame) -> DataFrame:
