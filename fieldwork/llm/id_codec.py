@@ -25,7 +25,9 @@ ORDER_2, ORDER_1, SMALL, LARGE = 0, 1, 2, 11
 OUTCOMES = LARGE + 1
 #: Plain digits that follow an outcome: all but the first, which is known to be 1. A large id has 32 more.
 _DIGITS = np.array([0, 0, 8, *range(8, 16), 0])
-_PRECISION, _RATE = 14, 5
+_PRECISION, _RATE = 14, 4
+#: The distribution learns from one id in so many; the contexts learn from all.
+_EVERY = 4
 _SLOTS = 1 << 10
 #: The coder's range has up to 62 binary digits; below 31 of them, the top 32 of its lower end are written.
 _WORD, _KEPT = 32, 30
@@ -62,14 +64,15 @@ class _Model:
         start = flat[at].astype(np.int64)
         return start, flat[at + len(self.column)] - start
 
-    def learn(self, ids: np.ndarray, outcome: np.ndarray) -> None:
-        change = outcome.astype(np.int16) - _BORDER
-        change >>= 15  # all digits are set in the borders above the outcome
-        change &= _REST
-        change += _FLOOR
-        change -= self.share
-        change >>= _RATE
-        self.share += change
+    def learn(self, step: int, ids: np.ndarray, outcome: np.ndarray) -> None:
+        if step % _EVERY == 0:
+            change = outcome.astype(np.int16) - _BORDER
+            change >>= 15  # all digits are set in the borders above the outcome
+            change &= _REST
+            change += _FLOOR
+            change -= self.share
+            change >>= _RATE
+            self.share += change
         self.after_one[self.one] = self.after_two[self.two] = ids
         self.before, self.last = self.last, ids
 
@@ -100,7 +103,7 @@ def _encode_blocks(ids: np.ndarray) -> list[bytes]:
         low = low - (word * narrow << _KEPT) << shift
         width = width << shift
 
-    for now, size in zip(np.ascontiguousarray(ids.T).astype(np.int64), sizes):
+    for step, (now, size) in enumerate(zip(np.ascontiguousarray(ids.T).astype(np.int64), sizes)):
         two, one = model.predict()
         outcome = np.where(now == two, ORDER_2, np.where(now == one, ORDER_1, size))
         start, share = model.span(outcome)
@@ -112,7 +115,7 @@ def _encode_blocks(ids: np.ndarray) -> list[bytes]:
         if large.any():
             put((now >> 16) * large, 16 * large)
             put((now & 0xFFFF) * large, 16 * large)
-        model.learn(now, outcome)
+        model.learn(step, now, outcome)
     out[at] = low >> _KEPT
     out[at + 1] = (low & (1 << _KEPT) - 1) << _WORD - _KEPT
     while len(over := np.flatnonzero(out >> _WORD)):  # carry into the word before
@@ -164,7 +167,7 @@ def _decode_blocks(payloads: list[bytes], steps: int) -> np.ndarray:
             high = take(16 * large)
             now = np.where(large, high << 16 | take(16 * large), now)
         ids[step] = now
-        model.learn(now, outcome)
+        model.learn(step, now, outcome)
     return np.ascontiguousarray(ids.T)
 
 
