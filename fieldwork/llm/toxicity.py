@@ -13,8 +13,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,29 +89,36 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", settings: Se
     """Fit on at most ``max_examples`` documents, those with the smallest hashes of their ids.
 
     ``labels`` has ``doc_id`` and a 0/1 column ``label``; rows with a null label are left out. Only the
-    sampled documents travel, and only the non-zero weights come back. Without labels the model scores
+    features of the sampled documents travel, and only the non-zero weights come back. Without labels the model scores
     every text below one half.
     """
     sample = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
               .groupBy("doc_id").agg(F.max(label).cast("int").alias("_label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_examples))
     texts = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-             .select(F.xxhash64("doc_id").alias("place"), "doc_id", "text", "_label"))
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["place", "doc_id", "text"], na_position="first")
-        examples = []
-        for first, last, data, offsets in blocks(pa.array(pdf["text"], pa.string())):
-            doc, feature = _features(find_words(data, offsets, lower=True, breaks=_BREAKS))
-            keys = np.unique((doc << BITS) | feature)
-            cuts = np.searchsorted(keys, np.arange(last - first + 1) << BITS)
-            keys = (keys & (1 << BITS) - 1).astype(np.int32)
-            examples += [keys[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
-        model = _fit(examples, pdf["_label"].to_numpy(), settings)
-        return pd.DataFrame({"features": [model.features.astype("<i8").tobytes()],
-                             "weights": [model.weights.astype("<f8").tobytes()], "bias": [model.bias]})
-
-    fitted = texts.groupBy().applyInPandas(fit, "features binary, weights binary, bias double").first()
+             .select(F.xxhash64("doc_id").alias("place"), "_label", "text"))
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, data, offsets in blocks(batch["text"]):
+                doc, feature = _features(find_words(data, offsets, lower=True, breaks=_BREAKS))
+                keys = np.unique((doc << BITS) | feature)
+                cuts = np.searchsorted(keys, np.arange(last - first + 1) << BITS)
+                keys = (keys & (1 << BITS) - 1).astype("<i4")
+                yield pa.RecordBatch.from_arrays(
+                    [batch["place"][first:last], batch["_label"][first:last],
+                     pa.array([keys[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())],
+                    ["place", "label", "features"])
+
+    def fit(table: pa.Table) -> pa.Table:
+        order = pc.sort_indices(table, [(c, "ascending") for c in ("place", "features", "label")])
+        examples = [np.frombuffer(table["features"][i].as_buffer(), "<i4") for i in order.to_pylist()]
+        model = _fit(examples, table["label"].take(order).to_numpy(), settings)
+        return pa.table({"features": [model.features.astype("<i8").tobytes()],
+                         "weights": [model.weights.astype("<f8").tobytes()], "bias": [model.bias]})
+
+    fitted = (texts.mapInArrow(extract, "place long, label int, features binary").groupBy()
+              .applyInArrow(fit, "features binary, weights binary, bias double").first())
     if fitted is None:
         return Model(np.zeros(0, np.int64), np.zeros(0), math.log(0.5 / 1.5))
     return Model(np.frombuffer(fitted["features"], "<i8"), np.frombuffer(fitted["weights"], "<f8"),
