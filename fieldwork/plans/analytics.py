@@ -11,27 +11,19 @@ from fieldwork.operators.clustering import kmeans, proximity_clusters
 from fieldwork.plans._common import output_dir, table
 from fieldwork.plans.incidents import records
 from fieldwork.sources.incidents import one_per_line_id
-from fieldwork.sources.tables import fresh_dir, materialize
 
-# Misra-Gries counters per task: the count error is at most W / (k + 1), here under 0.1% of W.
-TOP_WORD_COUNTERS = 1000
-# Words reported: summed counter at least this share of all words. With the error bound above, every
-# word with at least 1% of W is reported and none below 0.5% is.
-TOP_WORD_SHARE = 0.005
+# Share of all words from which a word is reported. The estimates exceed the counts by less than 0.1% of all
+# words, so every word with at least 1% is reported and none below 0.5% is.
+TOP_WORD_SHARE = 0.0075
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_distinct_words(table(spark, data_dir, "text_lines"))
 
 
-def approx_top_words(spark: SparkSession, data_dir: str, k: int = TOP_WORD_COUNTERS,
-                     share: float = TOP_WORD_SHARE) -> DataFrame:
-    """``word, n_est`` for the frequent words, from bounded per-task summaries."""
-    summary = materialize(sketches.word_summary(table(spark, data_dir, "text_lines"), k),
-                          fresh_dir(spark, "word_summary"))
-    total_row = summary.where(F.col("word").isNull()).agg(F.sum("n").alias("w")).first()
-    total = int(total_row["w"] or 0)
-    return sketches.frequent_words(summary, total, share)
+def approx_top_words(spark: SparkSession, data_dir: str, share: float = TOP_WORD_SHARE) -> DataFrame:
+    """``word, n_est`` for the frequent words, from sketches of bounded size."""
+    return sketches.frequent_words(table(spark, data_dir, "text_lines"), share)
 
 
 def _assault_points(spark: SparkSession, data_dir: str) -> DataFrame:
