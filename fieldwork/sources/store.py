@@ -11,14 +11,18 @@ Two kinds of tables live in a store: *parts* tables, where each unit appends the
 table is the union of committed parts), and *versioned* tables, where each unit writes a complete new
 version (small results such as per-key counts or minima). Where Delta Lake or another table format is
 available, its MERGE does the same job.
+
+One writer at a time merges into a store. It reads the log once and then remembers what it appends, so a
+long-running stream does not read its whole history again for every micro-batch.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,14 +32,17 @@ class BatchStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_commits"
+        self._entries: list[Row] | None = None
 
     def _log(self) -> list[Row]:
-        try:
-            return self.spark.read.parquet(self.log_path).orderBy("seq").collect()
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return []
+        if self._entries is None:
+            try:
+                self._entries = self.spark.read.parquet(self.log_path).orderBy("seq").collect()
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                self._entries = []
+        return self._entries
 
     def committed_units(self) -> list[str]:
         return [r["unit"] for r in self._log()]
@@ -59,9 +66,19 @@ class BatchStore:
             return self.spark.read.schema(schema).parquet(*parts)
         return self.spark.createDataFrame([], schema)
 
+    def latest_file(self, name: str) -> str | None:
+        """The folder last committed as file ``name``; None before any."""
+        paths = [r["outputs"][f"file:{name}"] for r in self._log() if f"file:{name}" in (r["outputs"] or {})]
+        return paths[-1] if paths else None
+
     def commit(self, unit: str, parts: dict[str, DataFrame] | None = None,
-               versions: dict[str, DataFrame] | None = None) -> bool:
-        """Write the unit's outputs and log it; returns False when the unit was already committed."""
+               versions: dict[str, DataFrame] | None = None,
+               files: dict[str, tuple[str, Callable[[DataFrame, str], None]]] | None = None) -> bool:
+        """Write the unit's outputs and log it; returns False when the unit was already committed.
+
+        ``files`` are made from versions of this unit as they were written: each names the version and a
+        function that writes it to a new folder in another format.
+        """
         log = self._log()
         if unit in {r["unit"] for r in log}:
             return False
@@ -71,20 +88,25 @@ class BatchStore:
                 path = f"{self.root}/{name}/{kind}-{uuid.uuid4().hex}"
                 df.write.mode("errorifexists").parquet(path)
                 outputs[f"{kind}:{name}"] = path
+        for name, (version, write) in (files or {}).items():
+            path = f"{self.root}/{name}/file-{uuid.uuid4().hex}"
+            write(self.spark.read.parquet(outputs[f"version:{version}"]), path)
+            outputs[f"file:{name}"] = path
         seq = (max(r["seq"] for r in log) + 1) if log else 0
         entry = self.spark.createDataFrame(
             [(unit, seq, outputs)], "unit string, seq long, outputs map<string,string>")
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        log.append(Row(unit=unit, seq=seq, outputs=outputs))
         return True
 
 
-def ordered_batches(lines: DataFrame, batch: str, arrival: str = "received_at") -> list[tuple[str, str]]:
+def ordered_batches(lines: DataFrame, batch: Column, arrival: str = "received_at") -> list[tuple[str, str]]:
     """``key, unit`` of every batch in order of earliest arrival (ties by key).
 
     The unit names the batch as it is now, by its number of rows and latest arrival, so a batch that has
     grown since it was merged is a new unit. One row per batch reaches the driver, never the rows themselves.
     """
-    order = (lines.groupBy(F.col(batch).alias("batch"))
+    order = (lines.groupBy(batch.cast("string").alias("batch"))
              .agg(F.min(arrival).alias("first"), F.max(arrival).cast("string").alias("latest"),
                   F.count(F.lit(1)).alias("n")).orderBy("first", "batch"))
-    return [(str(r["batch"]), f"{r['batch']} ({r['n']} rows up to {r['latest']})") for r in order.collect()]
+    return [(r["batch"], f"{r['batch']} ({r['n']} rows up to {r['latest']})") for r in order.collect()]
