@@ -2,12 +2,14 @@
 
 Each micro-batch lowers the stored minimum of the years it touches (a year is inserted with its first
 accepted reading and never raised), and appends its malformed lines to the reject table. No reading
-is dropped for arriving late: a reading of any year updates that year whenever it arrives.
+is dropped for arriving late: a reading of any year updates that year whenever it arrives. The stream keeps
+no state of its own.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from fieldwork.plans.incremental import MINIMA_SCHEMA, lowered_minima
@@ -23,15 +25,17 @@ def yearly_min_temperature(spark: SparkSession, landing: str, store_dir: str, ch
                            trigger_once: bool = True,
                            files_per_batch: int = FILES_PER_BATCH):
     store = BatchStore(spark, store_dir)
-    # Repeated line ids are dropped by the stream's state, so rejects are written once per line id.
-    lines = arriving(spark, landing, WEATHER_LINES, files_per_batch).dropDuplicates(["line_id"])
+    lines = arriving(spark, landing, WEATHER_LINES, files_per_batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         unit = f"epoch-{batch_id:012d}"
         if store.is_committed(unit):
             return
         minima = lowered_minima(store.read("minima", MINIMA_SCHEMA), batch)
-        store.commit(unit, parts={"rejects": src.weather_rejects(batch)}, versions={"minima": minima})
+        # A repeated reading changes no minimum, so only the few malformed lines are checked for repeats.
+        stored = store.read("rejects", REJECTS_SCHEMA).select(F.col("line_id").alias("stored_id"))
+        fresh = src.weather_rejects(batch).join(stored, F.col("line_id").eqNullSafe(F.col("stored_id")), "left_anti")
+        store.commit(unit, parts={"rejects": fresh}, versions={"minima": minima})
 
     writer = lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return run(writer, trigger_once)
