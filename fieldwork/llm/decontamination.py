@@ -7,8 +7,9 @@ in at most one, so trying each block with every single bit flipped finds all of
 confirmed by the exact weighted similarity of the five-word shingles: shared occurrences over all
 occurrences.
 
-Windows without enough shingles of any item cannot pass that test and get no fingerprint. Everything here is
-made of DataFrame functions and runs inside the JVM.
+Windows without enough shingles of any item cannot pass that test and get no fingerprint. Where a document
+ends inside a window, the shorter window is compared. Everything here is made of DataFrame functions and runs
+inside the JVM.
 """
 
 from __future__ import annotations
@@ -70,7 +71,8 @@ def _similarity(a: Column, b: Column) -> Column:
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.75) -> DataFrame:
     """``doc_id, item_id, first_word, n_words, similarity``: the best window of each document that is at
-    least ``threshold`` similar to an item, the first of equals; words are counted from 0.
+    least ``threshold`` similar to an item, the first of equals; words are counted from 0. ``n_words`` is less
+    than the item has if the document ends first.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other columns are
     ignored. Items of fewer than five words have no shingle and match nothing, like null and empty texts.
@@ -83,16 +85,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.75) -
                      _simhash(F.col("item_words")).alias("item_print")))
     items = materialize(items, fresh_dir(spark, "benchmark-items"))
 
-    # A window passes only if this many of its shingles are those of an item of its length.
     n = F.col("n_words") - SHINGLE_WORDS + 1
-    need = F.greatest(F.ceil(2 * threshold / (1 + threshold) * n - 1e-9).cast("int"), F.lit(1))
+
+    def need(start: Column) -> Column:
+        """So many shingles of a window must be those of an item of its length, or it cannot pass."""
+        both = n + F.least(n, F.col("n_shingles") - start)
+        return F.greatest(F.ceil(threshold / (1 + threshold) * both - 1e-9).cast("int"), F.lit(1))
+
     known = items.select(F.explode("item").alias("shingle"), "n_words").distinct()
     words = with_once(docs.select("doc_id", "text"), "words", _words(F.col("text")))
-    places = words.select("doc_id", F.posexplode(_shingles(F.col("words"))).alias("at", "shingle"))
+    places = words.select("doc_id", (F.size("words") - SHINGLE_WORDS + 1).alias("n_shingles"),
+                          F.posexplode(_shingles(F.col("words"))).alias("at", "shingle"))
     hits = join_small(places, known, "shingle", MAX_BROADCAST_ROWS)
-    spots = hits.groupBy("doc_id", "n_words").agg(F.sort_array(F.collect_set("at")).alias("at")).where(
-        F.size("at") >= need)
-    starts = F.filter("at", lambda x, i: F.get(F.col("at"), i + need - 1) - x < n)
+    spots = hits.groupBy("doc_id", "n_shingles", "n_words").agg(F.sort_array(F.collect_set("at")).alias("at")).where(
+        F.size("at") >= F.ceil(threshold * n - 1e-9))
+    starts = F.filter("at", lambda x, i: F.get(F.col("at"), i + need(x) - 1) - x < n)
     windows = spots.select("doc_id", "n_words", starts.alias("starts")).where(F.size("starts") > 0)
     found = materialize(windows.groupBy("doc_id").agg(F.collect_list(F.struct("n_words", "starts")).alias("windows")),
                         fresh_dir(spark, "leak-windows"))
@@ -109,12 +116,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.75) -
                         ["n_words", "block"], MAX_BROADCAST_ROWS)
              .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
              .dropDuplicates(["doc_id", "first_word", "item_id", "n_words"]))
-    scored = close.select("doc_id", "item_id", "first_word", "n_words",
+    scored = close.select("doc_id", "item_id", "first_word", F.size("window").alias("size"),
                           _similarity(_shingles(F.col("window")), F.col("item")).alias("similarity"))
     best = scored.where(F.col("similarity") >= threshold).groupBy("doc_id", "item_id").agg(
-        F.max(F.struct("similarity", (-F.col("first_word")).alias("before"), "n_words")).alias("best"))
-    return best.select("doc_id", "item_id", (-F.col("best.before")).alias("first_word"), "best.n_words",
-                       "best.similarity")
+        F.max(F.struct("similarity", (-F.col("first_word")).alias("before"), "size")).alias("best"))
+    return best.select("doc_id", "item_id", (-F.col("best.before")).alias("first_word"),
+                       F.col("best.size").alias("n_words"), "best.similarity")
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.75) -> DataFrame:

@@ -98,6 +98,14 @@ def test_leaked_items_are_found_and_clean_texts_are_not(spark):
     assert all(r["first_word"] == len(clean[r["item_id"]].split()) for r in rows)
 
 
+def test_items_cut_off_by_the_end_of_a_document_are_found(spark):
+    item = [f"i{k}" for k in range(40)]
+    texts = [" ".join(item[:33]), "some other words come before " + " ".join(item[:33]), " ".join(item[:30])]
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    rows = decontamination.find_leaks(_docs(spark, texts), benchmark).collect()
+    assert sorted(tuple(r) for r in rows) == [(0, 7, 0, 33, 29 / 36), (1, 7, 5, 33, 29 / 36)]
+
+
 def test_toxic_words_are_learned_and_held_out_texts_scored(spark):
     texts = [t + (" you scoundrel, " if i % 3 == 0 else " ") + "end" for i, t in enumerate(_texts(6, 600))]
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(400)] + [(9999, None)], "doc_id long, toxic int")
