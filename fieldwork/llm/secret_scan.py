@@ -30,8 +30,8 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
-#: What an assignment, an access key id or an armoured key must contain, in lower case.
-MARKS = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key", b"akia", b"-----begin")
+#: What an assignment, an access key id, a signed token or an armoured key must contain, in lower case.
+MARKS = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key", b"akia", b"eyj", b"-----begin")
 ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
 SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]*")

@@ -204,6 +204,12 @@ def test_only_structured_secrets_are_confirmed(spark):
     assert all(rows[i]["text"] == t for i, t in enumerate(texts) if i != len(ODD))
 
 
+def test_tokens_of_short_parts_are_searched_for():
+    text = b"see eyJhbGciOiAibm9uZSJ9.eyJuIjogMX0. end"  # an unsigned token made up for the test
+    assert secret_scan.find_secrets(text.decode()) == [("token", 4, 37)]
+    assert secret_scan._suspects(np.frombuffer(text, np.uint8), np.array([0, len(text)])).tolist() == [0]
+
+
 def test_model_probabilities_add_up_and_beat_word_counts(spark):
     counts = np.random.default_rng(2).poisson(0.3, (40, 40))
     assert np.allclose(language_model.sample_next(counts, 1).sum(axis=1), 1)
