@@ -3,7 +3,8 @@
 Ids are cut into blocks that are coded independently, each from a fresh model, with a checksum of its own,
 so a reader can start anywhere and damage stays in one block. Two contexts predict the next id: what last
 followed the previous two ids (order 2) and what last followed the previous one (order 1). An adaptive
-distribution says how far each is to be trusted, and how large the id is if both are wrong (order 0). The range coder then spends as many bits as the outcome was unlikely.
+distribution says how far each is to be trusted, separately for when they agree, and how large the id is if
+both are wrong (order 0). The range coder then spends as many bits as the outcome was unlikely.
 
 Blocks are coded side by side: every step handles the next id of all blocks with array operations. Tables
 therefore have one column for each block.
@@ -16,7 +17,7 @@ import zlib
 
 import numpy as np
 
-MAGIC = b"IDS2"
+MAGIC = b"IDS3"
 BLOCK = 2048
 #: Blocks are shortened, down to SHORTEST ids, until there are this many to code side by side.
 WIDE, SHORTEST = 512, 128
@@ -25,9 +26,7 @@ ORDER_2, ORDER_1, SMALL, LARGE = 0, 1, 2, 11
 OUTCOMES = LARGE + 1
 #: Plain digits that follow an outcome: all but the first, which is known to be 1. A large id has 32 more.
 _DIGITS = np.array([0, 0, 8, *range(8, 16), 0])
-_PRECISION, _RATE = 14, 4
-#: The distribution learns from one id in so many; the contexts learn from all.
-_EVERY = 4
+_PRECISION, _RATE = 14, 5
 _SLOTS = 1 << 10
 #: The coder's range has up to 62 binary digits; below 31 of them, the top 32 of its lower end are written.
 _WORD, _KEPT = 32, 30
@@ -44,18 +43,22 @@ class _Model:
     def __init__(self, blocks: int):
         self.column = np.arange(blocks)
         start = ((np.arange(OUTCOMES + 1) << _PRECISION) // OUTCOMES).astype(np.int16)
-        self.share = np.repeat(start[:, None], blocks, axis=1)
+        self.apart = np.repeat(start[:, None], blocks, axis=1)
+        self.agreed = self.apart.copy()
         self.after_one = np.zeros(blocks * _SLOTS, np.int64)
         self.after_two = np.zeros(blocks * _SLOTS, np.int64)
         self.base = self.column * _SLOTS
         self.last = self.before = np.zeros(blocks, np.int64)
 
     def predict(self) -> tuple[np.ndarray, np.ndarray]:
-        """Predicted ids of order 2 and order 1."""
+        """Predicted ids of order 2 and order 1; ``share`` becomes the distribution for whether they agree."""
         one = self.last * 40503
         self.two = self.base + (one + self.before * 60493 >> 4 & _SLOTS - 1)
         self.one = self.base + (one >> 4 & _SLOTS - 1)
-        return self.after_two[self.two], self.after_one[self.one]
+        two, one = self.after_two[self.two], self.after_one[self.one]
+        self.agree = -(two == one).astype(np.int16)  # all digits are set where they agree
+        self.share = self.apart ^ (self.apart ^ self.agreed) & self.agree
+        return two, one
 
     def span(self, outcome: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each block's outcome starts in its distribution, and its size there."""
@@ -64,15 +67,15 @@ class _Model:
         start = flat[at].astype(np.int64)
         return start, flat[at + len(self.column)] - start
 
-    def learn(self, step: int, ids: np.ndarray, outcome: np.ndarray) -> None:
-        if step % _EVERY == 0:
-            change = outcome.astype(np.int16) - _BORDER
-            change >>= 15  # all digits are set in the borders above the outcome
-            change &= _REST
-            change += _FLOOR
-            change -= self.share
-            change >>= _RATE
-            self.share += change
+    def learn(self, ids: np.ndarray, outcome: np.ndarray) -> None:
+        change = outcome.astype(np.int16) - _BORDER
+        change >>= 15  # all digits are set in the borders above the outcome
+        change &= _REST
+        change += _FLOOR
+        change -= self.share
+        change >>= _RATE
+        self.apart += change & ~self.agree
+        self.agreed += change & self.agree
         self.after_one[self.one] = self.after_two[self.two] = ids
         self.before, self.last = self.last, ids
 
@@ -103,7 +106,7 @@ def _encode_blocks(ids: np.ndarray) -> list[bytes]:
         low = low - (word * narrow << _KEPT) << shift
         width = width << shift
 
-    for step, (now, size) in enumerate(zip(np.ascontiguousarray(ids.T).astype(np.int64), sizes)):
+    for now, size in zip(np.ascontiguousarray(ids.T).astype(np.int64), sizes):
         two, one = model.predict()
         outcome = np.where(now == two, ORDER_2, np.where(now == one, ORDER_1, size))
         start, share = model.span(outcome)
@@ -115,7 +118,7 @@ def _encode_blocks(ids: np.ndarray) -> list[bytes]:
         if large.any():
             put((now >> 16) * large, 16 * large)
             put((now & 0xFFFF) * large, 16 * large)
-        model.learn(step, now, outcome)
+        model.learn(now, outcome)
     out[at] = low >> _KEPT
     out[at + 1] = (low & (1 << _KEPT) - 1) << _WORD - _KEPT
     while len(over := np.flatnonzero(out >> _WORD)):  # carry into the word before
@@ -167,7 +170,7 @@ def _decode_blocks(payloads: list[bytes], steps: int) -> np.ndarray:
             high = take(16 * large)
             now = np.where(large, high << 16 | take(16 * large), now)
         ids[step] = now
-        model.learn(step, now, outcome)
+        model.learn(now, outcome)
     return np.ascontiguousarray(ids.T)
 
 

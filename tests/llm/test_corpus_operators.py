@@ -155,6 +155,12 @@ def test_coded_ids_are_decoded_exactly(ids):
             id_codec.decode(bytes(damaged))
 
 
+def test_the_coder_learns_from_every_id():
+    ids = np.random.default_rng(3).integers(1 << 15, 1 << 16, 1 << 17).astype(np.uint32)
+    ids[::4] &= 255  # every fourth id is small
+    assert len(id_codec.encode(ids)) < 2 * len(ids)
+
+
 def test_token_files_and_packing_hold_every_id_once(spark, scratch):
     texts = ODD + _texts(8, 50, 900)
     docs = _docs(spark, texts).repartition(3)
