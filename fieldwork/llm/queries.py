@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwork.llm import chat, decontamination, id_files, language_model, near_duplicates, neighbours, packing, \
-    repeated_passages, secret_scan, toxicity
+    pieces, repeated_passages, secret_scan, toxicity, whitening
 from fieldwork.sources.tables import fresh_dir, materialize, read_table
 
 
@@ -96,3 +96,18 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"),
                         joined(F.col("secrets")).alias("spans"))
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document in SentencePiece ids, and the text that they spell, as digests."""
+    encoded = pieces.encode_documents(read_table(spark, data_dir, "documents"))
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return pieces.decode_documents(encoded).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector along the four main directions of all distinct ones, each scaled to unit variance."""
+    whitened = whitening.whiten(read_table(spark, data_dir, "embeddings"))
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))
