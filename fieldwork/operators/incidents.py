@@ -202,3 +202,22 @@ def arrival_lag(records: DataFrame, allowance_hours: float = 6.0, accuracy: int
     return summary.select("category", "n", F.col("n_late").cast("long").alias("n_late"),
                           F.col("q")[0].alias("p50_lag_hours"), F.col("q")[1].alias("p90_lag_hours"),
                           F.col("q")[2].alias("p99_lag_hours"), "max_lag_hours")
+
+
+def counts_by_temperature(records: DataFrame, daily_minima: DataFrame, categories: Sequence[str],
+                          degrees: int = 5) -> DataFrame:
+    """``band_c, n_days, n_assaults, per_day``: incidents of ``categories`` a day at each level of the day's minimum
+    temperature, in bands of ``degrees`` Celsius named by their lower end.
+
+    ``daily_minima`` has ``day`` and ``min_temperature`` in tenths of a degree. Days count from the first to the last
+    occurrence of any record, those without an incident of ``categories`` too.
+    """
+    day = F.to_date("occurred")
+    span = records.agg(F.min(day).alias("first"), F.max(day).alias("last")).first()
+    chosen = one_per_line_id(records.where(of_categories(categories)).select("line_id", day.alias("day")))
+    per_day = chosen.groupBy("day").agg(F.count("*").alias("n"))
+    band = (F.floor(F.col("min_temperature") / (10 * degrees)) * degrees).cast("int")
+    days = daily_minima.where(F.col("day").between(F.lit(span["first"]), F.lit(span["last"]))).join(per_day, "day", "left")
+    counts = days.groupBy(band.alias("band_c")).agg(
+        F.count("*").alias("n_days"), F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_assaults"))
+    return counts.withColumn("per_day", F.col("n_assaults") / F.col("n_days"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldwork.sources.incidents import one_per_line_id
@@ -112,3 +112,47 @@ def temperature_quantiles(readings: DataFrame, quantiles: Sequence[float] = (0.1
     names = [f"p{int(round(q * 100))}" for q in quantiles]
     return summary.select("year", "n_readings",
                           *[F.col("q")[i].cast("int").alias(n) for i, n in enumerate(names)])
+
+
+def yearly_anomaly(readings: DataFrame, first_year: int = 1961, last_year: int = 1990) -> DataFrame:
+    """``year, anomaly, n_months, n_stations``: how much warmer than normal each year was, in tenths of a degree.
+
+    Every station is compared with itself only, so stations that open or close don't shift the result. A station's
+    normal for a calendar month is the mean of its monthly means in the years from ``first_year`` to ``last_year``;
+    months without a normal are left out. Each station and month weighs the same.
+    """
+    dated = accepted(readings).where("month IS NOT NULL").select("line_id", "station", "year", "month", "temperature")
+    monthly = one_per_line_id(dated).groupBy("station", "month", "year").agg(F.avg("temperature").alias("mean"))
+    # One row for each year of a station's month, so a window stays small however many readings there are.
+    is_normal = F.col("year").try_cast("int").between(first_year, last_year)
+    normal = F.avg(F.when(is_normal, F.col("mean"))).over(Window.partitionBy("station", "month"))
+    anomalies = monthly.select("station", "year", (F.col("mean") - normal).alias("anomaly")).where("anomaly IS NOT NULL")
+    per_station = anomalies.groupBy("year", "station").agg(F.sum("anomaly").alias("total"), F.count("*").alias("n"))
+    return per_station.groupBy("year").agg(
+        F.round(F.sum("total") / F.sum("n"), 6).alias("anomaly"), F.sum("n").alias("n_months"),
+        F.count("*").alias("n_stations"))
+
+
+def missing_hours(readings: DataFrame) -> DataFrame:
+    """``station, gap_start, gap_end, n_hours``: every run of clock hours without an accepted reading between two
+    hours that have one. ``gap_start`` is the first missing hour, ``gap_end`` the next hour with a reading.
+
+    Readings are first reduced to distinct hours, at most 8,784 for a station and year, which a window then walks.
+    """
+    hours = accepted(readings).where("hour IS NOT NULL").select("station", "hour").distinct()
+
+    def part(start: int, length: int):
+        return F.substring("hour", start, length).cast("int")
+
+    at = F.make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(9, 2), F.lit(0), F.lit(0))
+    walked = hours.select("station", at.alias("gap_end")).withColumn(
+        "before", F.lag("gap_end").over(Window.partitionBy("station").orderBy("gap_end")))
+    apart = (F.col("gap_end") - F.col("before")).cast("interval hour").cast("long")
+    return walked.where(apart > 1).select(
+        "station", (F.col("before") + F.expr("INTERVAL 1 HOUR")).alias("gap_start"), "gap_end", (apart - 1).alias("n_hours"))
+
+
+def daily_minima(readings: DataFrame, station: str) -> DataFrame:
+    """``day, min_temperature`` of one station, for days with an accepted reading."""
+    chosen = readings.where((F.col("station") == station) & F.col("day").isNotNull())
+    return min_temperature(chosen, by=("day",))

@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldwork.functions.geo import FIXED_POINT
 from fieldwork.operators import areas as area_ops
 from fieldwork.operators import incidents as ops
+from fieldwork.operators import near_repeat
+from fieldwork.operators import weather as weather_ops
 from fieldwork.plans._common import keep, output_dir, table
+from fieldwork.plans.weather import readings
 from fieldwork.sources import incidents as src
 from fieldwork.sources.keyvalue import write_key_values
 
@@ -17,6 +20,8 @@ ROBBERY_OR_RAPE_LABEL = "rapeorrobbery"
 # Label, category and radius of the aggravated-assault count near the fixed point.
 ASSAULT_LABEL = "oaklandaggravatedassaults"
 ASSAULT_RADIUS_M = 350.0
+# Weather station (both of its ids) whose temperatures are set against the incidents.
+WEATHER_STATION = "92121138581"
 # Radii of the sweep: 50 to 1000 metres in steps of 50.
 SWEEP_RADII_M = tuple(range(50, 1001, 50))
 
@@ -109,3 +114,15 @@ def radius_counts_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_arrival_lag(spark: SparkSession, data_dir: str, allowance_hours: float = 6.0) -> DataFrame:
     """Per category, arrival delays after occurrence: the basis for a stream's lateness allowance."""
     return ops.arrival_lag(records(spark, data_dir), allowance_hours)
+
+
+def near_repeat_assaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of aggravated assaults by distance and weeks apart, against the number expected by chance."""
+    assaults = ops.filter_categories(records(spark, data_dir), (ops.AGGRAVATED_ASSAULT,))
+    return near_repeat.near_repeats(assaults)
+
+
+def assaults_by_temperature(spark: SparkSession, data_dir: str, station: str = WEATHER_STATION) -> DataFrame:
+    """Aggravated assaults a day at each level of the daily minimum temperature at ``station``."""
+    minima = weather_ops.daily_minima(readings(spark, data_dir), station)
+    return ops.counts_by_temperature(records(spark, data_dir), minima, (ops.AGGRAVATED_ASSAULT,))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwork.functions.text import lower_per_character, strip_term_column, tokens
-from fieldwork.operators import search, text
+from fieldwork.operators import index, ranking, search, text
 from fieldwork.plans._common import keep, output_dir, table
 from fieldwork.sources.keyvalue import read_key_values, write_key_values
 from fieldwork.sources.tables import fresh_dir, materialize
@@ -217,3 +217,19 @@ def term_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counted_requests = requests.select("term_id", "match_mode").join(hits, "term_id", "left")
     n = F.when(F.col("match_mode").isin("line", "token"), F.coalesce(F.col("n"), F.lit(0)))
     return counted_requests.select("term_id", "match_mode", n.cast("long").alias("n"))
+
+
+def word_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the inverted index of the line corpus to ``output`` and return it: for every word, the files and lines
+    that hold it. ``index.look_up`` reads single words of it."""
+    folder = output_dir(spark, output, "word_index")
+    index.write_index(index.line_postings(_lines(spark, data_dir)), folder, "file_name")
+    return spark.read.parquet(folder).select("word", "file_name", "n", "line_nos")
+
+
+def ranked_file_search(spark: SparkSession, data_dir: str, k: int = 10, output: str | None = None) -> DataFrame:
+    """The ``k`` uploaded documents that match each stored request best. Their index is written to ``output``, where
+    later requests can use it without the documents (``ranking.best_files``)."""
+    folder = output_dir(spark, output, "file_index")
+    ranking.write_file_index(table(spark, data_dir, "text_files"), folder)
+    return ranking.best_files(spark, folder, table(spark, data_dir, "search_terms"), k)

@@ -89,3 +89,13 @@ def weather_station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_yearly_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.temperature_quantiles(readings(spark, data_dir))
+
+
+def yearly_temperature_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How warm each year was against the stations' own normals of 1961 to 1990."""
+    return ops.yearly_anomaly(readings(spark, data_dir))
+
+
+def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stretch of hours in which a station delivered no usable temperature: cold spells its minima may miss."""
+    return ops.missing_hours(readings(spark, data_dir))

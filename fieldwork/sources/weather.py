@@ -48,9 +48,16 @@ def observed_hour(text: Column) -> Column:
     return F.when(valid, digits)
 
 
+def observed_day(text: Column) -> Column:
+    """The date of the observation; null when it is not a real calendar date."""
+    day = F.concat_ws("-", F.substring(text, 16, 4), F.substring(text, 20, 2), F.substring(text, 22, 2))
+    return F.when(F.substring(text, 16, 8).rlike("^[0-9]{8}$"), day.try_cast("date"))
+
+
 def parse_weather_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Typed readings of every well-formed line, copies not yet removed; other input columns kept.
-    Besides the reading columns each row carries ``hour`` (see :func:`observed_hour`)."""
+    Besides the reading columns each row carries ``hour`` and ``day`` (see :func:`observed_hour` and
+    :func:`observed_day`)."""
     df = with_reason(lines, line_col).where(F.col("reason").isNull())
     text = F.col("_text")
     month = F.substring(text, 20, 2)
@@ -64,6 +71,7 @@ def parse_weather_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
               .withColumn("accepted", (temperature != MISSING_TEMPERATURE)
                           & quality.isin(*ACCEPTED_QUALITIES))
               .withColumn("hour", observed_hour(text))
+              .withColumn("day", observed_day(text))
               .drop("_text", "reason", line_col))
 
 
