@@ -101,8 +101,8 @@ def incident_rejects(lines: DataFrame) -> DataFrame:
     return one_per_line_id(df.select("line_id", "source_file", "reason", "line"))
 
 
-def records_and_rejects(lines: DataFrame) -> DataFrame:
-    """Both outputs of parsing in one pass, one row per ``line_id`` and outcome.
+def tagged_records(lines: DataFrame) -> DataFrame:
+    """Both outputs of parsing in one pass, copies not yet removed.
 
     ``outcome`` is ``record`` for a usable line (the typed columns are set) and ``reject`` for a line
     with a reason; a line whose coordinates or location are unusable is both. Written with
@@ -127,7 +127,12 @@ def records_and_rejects(lines: DataFrame) -> DataFrame:
         F.explode(outcomes).alias("outcome"))
     # Only rejects carry the raw text, so good records travel and are stored without it.
     raw = {c: F.when(F.col("outcome") == "reject", F.col(c)) for c in ("source_file", "line", "reason")}
-    return one_per_line_id(typed.withColumns(raw))
+    return typed.withColumns(raw)
+
+
+def records_and_rejects(lines: DataFrame) -> DataFrame:
+    """Both outputs of parsing, one row per ``line_id`` and outcome (see :func:`tagged_records`)."""
+    return one_per_line_id(tagged_records(lines))
 
 
 def has_xy(records: DataFrame) -> Column:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from fieldwork.functions.text import contains_literal, strip_term, symbols
-from fieldwork.sources.store import BatchStore
-from fieldwork.streaming.sources import FILES_PER_BATCH, TEXT_LINES, arriving, run
+from fieldwork.functions.text import contains_literal, strip_term
+from fieldwork.operators.text import symbol_frequencies as symbol_counts
+from fieldwork.plans.incremental import stored_counts
+from fieldwork.sources import increments
+from fieldwork.streaming.sources import FILES_PER_BATCH, TEXT_LINES, arriving, epoch, run
 
 SYMBOL_COUNTS = StructType([StructField("symbol", StringType()), StructField("n", LongType())])
 
@@ -28,24 +29,17 @@ def line_search(spark: SparkSession, landing: str, output: str, checkpoint: str,
 def symbol_frequencies(spark: SparkSession, landing: str, store_dir: str, checkpoint: str,
                        trigger_once: bool = True,
                        files_per_batch: int = FILES_PER_BATCH):
-    """Running count of every code point over the lines seen so far; each micro-batch replaces the
-    changed symbols' counts in the stored table."""
-    store = BatchStore(spark, store_dir)
-    lines = arriving(spark, landing, TEXT_LINES, files_per_batch)
-    counts = (lines.select(F.explode(symbols("line")).alias("symbol"))
-              .groupBy("symbol").agg(F.count(F.lit(1)).alias("n")))
+    """Running count of every code point over the lines seen so far; each micro-batch appends the counts of its
+    lines. The stream keeps no state of its own."""
+    increments.create(spark, store_dir, SYMBOL_COUNTS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        current = store.read("counts", SYMBOL_COUNTS)
-        changed = batch.select("symbol", F.col("n").cast("long").alias("n_new"))
-        merged = (current.join(changed, "symbol", "full_outer")
-                  .select("symbol", F.coalesce("n_new", "n").alias("n")))
-        store.commit(f"epoch-{batch_id:012d}", versions={"counts": merged})
+        increments.append(symbol_counts(batch), store_dir, epoch(batch_id))
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(merge)
+    writer = (arriving(spark, landing, TEXT_LINES, files_per_batch).writeStream.foreachBatch(merge)
               .option("checkpointLocation", checkpoint))
     return run(writer, trigger_once)
 
 
 def read_symbol_frequencies(spark: SparkSession, store_dir: str) -> DataFrame:
-    return BatchStore(spark, store_dir).read("counts", SYMBOL_COUNTS)
+    return stored_counts(spark, store_dir, "symbol", SYMBOL_COUNTS)

@@ -1,21 +1,19 @@
 """Streaming yearly minimum temperature with a reject output.
 
-Each micro-batch lowers the stored minimum of the years it touches (a year is inserted with its first
-accepted reading and never raised), and appends its malformed lines to the reject table. No reading
-is dropped for arriving late: a reading of any year updates that year whenever it arrives. The stream keeps
-no state of its own.
+Each micro-batch appends the minimum of every year it touches, and its malformed lines to the reject table; a year's
+value is the smallest of its minima. No reading is dropped for arriving late: a reading of any year updates that year
+whenever it arrives. The stream keeps no state of its own.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from fieldwork.plans.incremental import MINIMA_SCHEMA, lowered_minima
+from fieldwork.plans.incremental import MINIMA_SCHEMA, batch_minima, stored_minima
+from fieldwork.sources import increments
 from fieldwork.sources import weather as src
-from fieldwork.sources.store import BatchStore
-from fieldwork.streaming.sources import FILES_PER_BATCH, WEATHER_LINES, arriving, run
+from fieldwork.streaming.sources import FILES_PER_BATCH, WEATHER_LINES, arriving, epoch, run
 
 REJECTS_SCHEMA = StructType([StructField("line_id", LongType()), StructField("source_file", StringType()),
                              StructField("reason", StringType()), StructField("line", StringType())])
@@ -24,27 +22,23 @@ REJECTS_SCHEMA = StructType([StructField("line_id", LongType()), StructField("so
 def yearly_min_temperature(spark: SparkSession, landing: str, store_dir: str, checkpoint: str,
                            trigger_once: bool = True,
                            files_per_batch: int = FILES_PER_BATCH):
-    store = BatchStore(spark, store_dir)
-    lines = arriving(spark, landing, WEATHER_LINES, files_per_batch)
+    minima, rejects = f"{store_dir}/minima", f"{store_dir}/rejects"
+    increments.create(spark, minima, MINIMA_SCHEMA)
+    increments.create(spark, rejects, REJECTS_SCHEMA)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        unit = f"epoch-{batch_id:012d}"
-        if store.is_committed(unit):
-            return
-        minima = lowered_minima(store.read("minima", MINIMA_SCHEMA), batch)
-        # A repeated reading changes no minimum, so only the few malformed lines are checked for repeats.
-        stored = store.read("rejects", REJECTS_SCHEMA).select(F.col("line_id").alias("stored_id"))
-        fresh = src.weather_rejects(batch).join(stored, F.col("line_id").eqNullSafe(F.col("stored_id")), "left_anti")
-        store.commit(unit, parts={"rejects": fresh}, versions={"minima": minima})
-
-    writer = lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+        increments.append(batch_minima(batch), minima, epoch(batch_id))
+        increments.append(src.weather_rejects(batch), rejects, epoch(batch_id))
+
+    writer = (arriving(spark, landing, WEATHER_LINES, files_per_batch).writeStream.foreachBatch(merge)
+              .option("checkpointLocation", checkpoint))
     return run(writer, trigger_once)
 
 
 def read_minima(spark: SparkSession, store_dir: str) -> DataFrame:
-    return BatchStore(spark, store_dir).read("minima", MINIMA_SCHEMA)
+    return stored_minima(spark, f"{store_dir}/minima")
 
 
 def read_rejects(spark: SparkSession, store_dir: str) -> DataFrame:
-    return BatchStore(spark, store_dir).read("rejects", REJECTS_SCHEMA)
-
+    """Malformed lines, each once however often it was delivered."""
+    return increments.read(spark, f"{store_dir}/rejects", REJECTS_SCHEMA).drop("unit").distinct()
