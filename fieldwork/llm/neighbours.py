@@ -34,6 +34,8 @@ def _tiles(vectors: DataFrame, rows_per_tile: int) -> tuple[DataFrame, int]:
     tiles = max(1, -(-usable.count() // rows_per_tile))
 
     def pack(pdf: pd.DataFrame) -> pd.DataFrame:
+        if pdf["vec_id"].duplicated().any():
+            pdf = pdf.assign(key=pdf["v"].map(tuple)).sort_values(["vec_id", "key"]).drop_duplicates("vec_id")
         pdf = pdf.sort_values("vec_id")
         v = np.array(pdf["v"].tolist())
         unit = v / np.abs(v).max(axis=1, keepdims=True)
@@ -101,7 +103,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, rows_per_tile: int
 
     ``vectors`` has ``vec_id`` and ``embedding``, an array of numbers. Null and all-zero vectors and those
     with null or non-finite components take no part; vectors are compared with those of the same number of
-    dimensions; rows that share a query's id are not its neighbours. Nothing is approximate in the result.
+    dimensions; rows that share an id count once, with the smallest of their vectors, and are not each other's
+    neighbours. Nothing is approximate in the result.
     """
     candidates, tiles = _tiles(vectors, rows_per_tile)
     queries, _ = _tiles(vectors.where(is_query), rows_per_tile)

@@ -128,10 +128,10 @@ def _repeated(words: Words, bits: list[np.ndarray], size: int, width: int) -> np
 
 
 def _mistaken(texts: DataFrame, bits: Broadcast, size: int, width: int) -> DataFrame:
-    """``doc_id, windows``: positions of windows that look repeated in the sketch but occur once."""
+    """``row, windows``: positions of windows that look repeated in the sketch but occur once."""
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch["doc_id"].to_numpy()
+            ids = batch["row"].to_numpy()
             for first, _, data, offsets in blocks(batch["text"]):
                 words = find_words(data, offsets)
                 starts = _repeated(words, bits.value, size, width)
@@ -141,13 +141,13 @@ def _mistaken(texts: DataFrame, bits: Broadcast, size: int, width: int) -> DataF
                 hashes = window_hashes(words.hash, size)[starts].view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(hashes), pa.array(ids[first + doc]), pa.array(starts - words.bounds[doc])],
-                    ["window", "doc_id", "position"])
+                    ["window", "row", "position"])
 
-    found = texts.mapInArrow(windows, "window long, doc_id long, position long")
-    # The least id and position of a window that occurs once are its own.
-    once = found.groupBy("window").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id"),
+    found = texts.mapInArrow(windows, "window long, row long, position long")
+    # The least row and position of a window that occurs once are its own.
+    once = found.groupBy("window").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("row"),
                                        F.min("position").alias("position")).where("n = 1")
-    return once.groupBy("doc_id").agg(F.collect_list("position").alias("windows"))
+    return once.groupBy("row").agg(F.collect_list("position").alias("windows"))
 
 
 def remove_repeated(docs: DataFrame, size: int = WINDOW) -> DataFrame:
@@ -155,15 +155,17 @@ def remove_repeated(docs: DataFrame, size: int = WINDOW) -> DataFrame:
 
     Words are maximal runs of characters other than space and tab to carriage return, compared as they are;
     the remaining ones are joined by single spaces. Windows are judged on the given texts, not on what is
-    left of them. A null text has no words. Rows that repeat an id and its text repeat each other's
-    windows; rows with a null id are left out; other columns are ignored.
+    left of them. A null text has no words. Every row is a document of its own, whatever its id: rows of equal
+    text repeat each other's windows. Other columns are ignored.
     """
     spark = docs.sparkSession
-    texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    # Rows are told apart by a hash of id and text. Those that agree in both have no windows that occur once.
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn(
+        "row", F.xxhash64("doc_id", "text"))
     # About one representative for 60 bytes of text, and 16 slots for each.
     size_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     width = min(MAX_WIDTH, max(MIN_WIDTH, (size_bytes // 4).bit_length()))
-    bits = spark.sparkContext.broadcast(_sketch(texts, size, width))
+    bits = spark.sparkContext.broadcast(_sketch(texts.select("text"), size, width))
     mistaken = materialize(_mistaken(texts, bits, size, width), fresh_dir(spark, "repeated-passages-unique"))
     if (mistaken.agg(F.sum(F.size("windows"))).first()[0] or 0) <= MAX_BROADCAST_WINDOWS:
         mistaken = F.broadcast(mistaken)
@@ -192,5 +194,5 @@ def remove_repeated(docs: DataFrame, size: int = WINDOW) -> DataFrame:
                     [batch["doc_id"][first:last], pa.array(np.diff(words.bounds)), pa.array(removed),
                      pa.array(texts_, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "text"])
 
-    return texts.join(mistaken, "doc_id", "left").mapInArrow(
+    return texts.join(mistaken, "row", "left").mapInArrow(
         clean, "doc_id long, n_words long, n_removed long, text string")

@@ -185,7 +185,7 @@ def _covered(text: str, hits: list[tuple[str, int, int]], mark: str) -> str:
 def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` with every finding in ``text`` replaced by ``mark``; overlapping findings become one.
 
-    ``n_chars``, where there is such a column, is set to the new length of the texts that change.
+    ``n_chars``, where there is such a column of integers, is set to the new length of the texts that change.
     """
     def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,7 +195,7 @@ def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
                 for i, hits in found.items():
                     texts[i] = _covered(texts[i], hits, mark)
                 columns["text"] = pa.array(texts, batch["text"].type)
-                if "n_chars" in columns:
+                if "n_chars" in columns and pa.types.is_integer(columns["n_chars"].type):
                     counts = columns["n_chars"].to_pylist()
                     for i in found:
                         counts[i] = len(texts[i])

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldwork.llm.words import SPACES, Words, blocks, find_words
@@ -27,9 +27,10 @@ _BREAKS = SPACES | np.array([32 < c < 127 and not chr(c).isalnum() for c in rang
 
 @dataclass(frozen=True)
 class Settings:
-    """``max_examples`` bounds the labelled documents that the model is fitted on."""
+    """``max_examples`` and ``max_bytes`` bound the labelled documents that the model is fitted on, and their features."""
 
     max_examples: int = 12_000
+    max_bytes: int = 256 << 20
     passes: int = 4
     alpha: float = 1.0
     beta: float = 1.0
@@ -86,7 +87,8 @@ def _fit(examples: list[np.ndarray], labels: np.ndarray, settings: Settings) ->
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", settings: Settings = Settings()) -> Model:
-    """Fit on at most ``max_examples`` documents, those with the smallest hashes of their ids.
+    """Fit on at most ``max_examples`` documents, those with the smallest hashes of their ids, as far as their features
+    take ``max_bytes``.
 
     ``labels`` has ``doc_id`` and a 0/1 column ``label``; rows with a null label are left out. Only the
     features of the sampled documents travel, and only the non-zero weights come back. Without labels the model scores
@@ -117,7 +119,10 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", settings: Se
         return pa.table({"features": [model.features.astype("<i8").tobytes()],
                          "weights": [model.weights.astype("<f8").tobytes()], "bias": [model.bias]})
 
-    fitted = (texts.mapInArrow(extract, "place long, label int, features binary").groupBy()
+    # Spark sorts the examples, on disk if need be; the fitting task holds max_bytes of them.
+    size = F.sum(F.octet_length("features")).over(Window.orderBy("place", "features", "label"))
+    examples = texts.mapInArrow(extract, "place long, label int, features binary").withColumn("size", size)
+    fitted = (examples.where(F.col("size") <= settings.max_bytes).drop("size").groupBy()
               .applyInArrow(fit, "features binary, weights binary, bias double").first())
     if fitted is None:
         return Model(np.zeros(0, np.int64), np.zeros(0), math.log(0.5 / 1.5))
@@ -154,5 +159,5 @@ def score(docs: DataFrame, model: Model, column: str = "score") -> DataFrame:
 
 def reject_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The documents that score below ``threshold``, all columns unchanged."""
-    scored = score(docs, train(docs, labels), "_toxicity")
-    return scored.where(F.col("_toxicity") < threshold).drop("_toxicity")
+    free = "toxicity" + "_" * max(map(len, docs.columns))
+    return score(docs, train(docs, labels), free).where(F.col(free) < threshold).drop(free)
