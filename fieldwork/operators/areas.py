@@ -8,6 +8,8 @@ execution splits a hot category's partitions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from fieldwork.functions.geo import planar_distance, radius_feet
 from fieldwork.functions.text import lower_per_character
 from fieldwork.operators.incidents import category_key
 from fieldwork.sources.incidents import one_per_line_id
+from fieldwork.sources.tables import fresh_dir, materialize
 
 # Largest number of (area, category) rows that is broadcast to every task.
 MAX_BROADCAST_AREA_KEYS = 100_000
@@ -56,3 +59,43 @@ def incidents_in_areas(records: DataFrame, areas: DataFrame,
 def area_counts(records: DataFrame, areas: DataFrame) -> DataFrame:
     """``area_id, n``: records counted for each area; areas without any are absent."""
     return incidents_in_areas(records, areas).groupBy("area_id").agg(F.count(F.lit(1)).alias("n"))
+
+
+#: Coordinates beyond this many feet are no places on a map.
+FARTHEST = 1e12
+
+
+def nearest_areas(records: DataFrame, areas: DataFrame, first_reach: float = 1000.0) -> DataFrame:
+    """``line_id, area_id, distance_ft``: the area nearest to each record with numeric ``x`` and ``y``.
+
+    Distance is measured to an area's circle and is 0 inside it; of equals the one with the nearer centre comes
+    first, then the smaller ``area_id``. Categories play no part. Without areas there are no rows.
+
+    Records look for areas within a reach that grows fourfold each round. A grid with cells as large as the reach
+    brings records and areas together, an area lying in the few cells that its circle and the reach touch. Records
+    that find one are done, so all but the first rounds are small.
+    """
+    spark = records.sparkSession
+    rest = materialize(one_per_line_id(records.where(f"abs(x) < {FARTHEST} AND abs(y) < {FARTHEST}").select("line_id", "x", "y")),
+                       fresh_dir(spark, "nearest-areas"))
+    circles = areas.select("area_id", "center_x", "center_y", radius_feet(F.col("radius_m")).alias("radius"))
+    widest = circles.agg(F.max("radius")).first()[0]
+    found = [rest.limit(0).select("line_id", F.lit(0).cast("long").alias("area_id"), F.lit(0.0).alias("distance_ft"))]
+    reach = max(first_reach, widest or 0.0)
+    while widest is not None and not rest.isEmpty():
+        def cells(center: str):
+            side = F.col("radius") + reach
+            return F.explode(F.sequence(F.floor((F.col(center) - side) / reach), F.floor((F.col(center) + side) / reach)))
+
+        placed = circles.select("*", cells("center_x").alias("cell_x")).select("*", cells("center_y").alias("cell_y"))
+        near = join_small(rest.withColumns({f"cell_{c}": F.floor(F.col(c) / reach) for c in "xy"}), placed,
+                          ["cell_x", "cell_y"], MAX_BROADCAST_AREA_KEYS)
+        to_center = planar_distance("x", "y", F.col("center_x"), F.col("center_y"))
+        distance = F.greatest(to_center - F.col("radius"), F.lit(0.0))
+        best = F.min(F.struct(distance.alias("distance_ft"), to_center.alias("to_center"), "area_id"))
+        done = materialize(near.where(distance <= reach).groupBy("line_id").agg(best.alias("best"))
+                           .select("line_id", "best.area_id", "best.distance_ft"), fresh_dir(spark, "nearest-areas"))
+        found.append(done)
+        rest = materialize(rest.join(done, "line_id", "left_anti"), fresh_dir(spark, "nearest-areas"))
+        reach *= 4
+    return reduce(DataFrame.unionByName, found)

@@ -126,3 +126,8 @@ def assaults_by_temperature(spark: SparkSession, data_dir: str, station: str = W
     """Aggravated assaults a day at each level of the daily minimum temperature at ``station``."""
     minima = weather_ops.daily_minima(readings(spark, data_dir), station)
     return ops.counts_by_temperature(records(spark, data_dir), minima, (ops.AGGRAVATED_ASSAULT,))
+
+
+def nearest_map_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored map area nearest to every incident, so that those outside all areas have one to report to."""
+    return area_ops.nearest_areas(records(spark, data_dir), table(spark, data_dir, "map_areas"))

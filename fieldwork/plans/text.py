@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwork.functions.text import lower_per_character, strip_term_column, tokens
-from fieldwork.operators import index, ranking, search, text
+from fieldwork.operators import index, ranking, search, sketches, text
 from fieldwork.plans._common import keep, output_dir, table
 from fieldwork.sources.keyvalue import read_key_values, write_key_values
 from fieldwork.sources.tables import fresh_dir, materialize
@@ -233,3 +233,16 @@ def ranked_file_search(spark: SparkSession, data_dir: str, k: int = 10, output:
     folder = output_dir(spark, output, "file_index")
     ranking.write_file_index(table(spark, data_dir, "text_files"), folder)
     return ranking.best_files(spark, folder, table(spark, data_dir, "search_terms"), k)
+
+
+def fuzzy_token_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every stored token-mode request, the tokens of the corpus within two typing errors of it."""
+    terms = table(spark, data_dir, "search_terms").where("match_mode = 'token'")
+    return search.fuzzy_matches(_lines(spark, data_dir), terms)
+
+
+def vocabulary_by_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The estimated vocabulary of every folder. One summary for each file is written to ``output``; any other set of
+    files can be worked out from there (``sketches.merged_vocabulary``)."""
+    summaries = materialize(sketches.word_summaries(_lines(spark, data_dir)), output_dir(spark, output, "word_summaries"))
+    return sketches.merged_vocabulary(sketches.by_folder(summaries), "folder")
