@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import random
 import re
 from collections import Counter
 
@@ -12,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fieldwork.llm import (chat, id_files, language_model, neighbours, queries, repeated_passages, secret_scan,
+from fieldwork.llm import (decontamination, id_files, language_model, neighbours, queries, repeated_passages, secret_scan,
                            toxicity)
 
 DOCS = "doc_id long, text string"
@@ -121,3 +122,40 @@ def test_empty_tables(spark, scratch):
     assert id_files.read_ids(spark, f"{scratch}/ids").collect() == []
     turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert queries.chat_examples(turns).collect() == []
+
+
+def test_leaks_of_edited_items_are_found_as_by_brute_force(spark):
+    """Items and documents share common words; copies of the items have lost or changed some words."""
+    rng = random.Random(12)
+    vocabulary = [f"w{i}" for i in range(300)]
+    weights = [1 / (i + 1) for i in range(300)]
+
+    def words(n):
+        return rng.choices(vocabulary, weights, k=n)
+
+    def shingles(w):
+        return Counter(tuple(w[i:i + 5]) for i in range(len(w) - 4))
+
+    items = [words(rng.choice([20, 30, 45, 70])) for _ in range(30)]
+    texts = []
+    for item in items * 6:
+        copy = list(item)
+        for _ in range(rng.randint(0, len(item) // 25 + 1)):
+            copy[rng.randrange(len(copy))] = rng.choice(["changed", *vocabulary])
+        cut = rng.randint(0, len(item) // 6)
+        texts.append(words(rng.randint(0, 30)) + copy[cut:] + words(rng.randint(0, 30)))
+    want = set()
+    for doc_id, text in enumerate(texts):
+        for item_id, item in enumerate(items):
+            a = shingles(item)
+            for i in range(max(1, len(text) - 4)):
+                b = shingles(text[i:i + len(item)])
+                shared = sum((a & b).values())
+                if shared >= 0.75 * (sum(a.values()) + sum(b.values()) - shared):
+                    want.add((doc_id, item_id))
+                    break
+    docs = spark.createDataFrame([(i, " ".join(t).title()) for i, t in enumerate(texts)], DOCS)
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    print(f"found {len(got & want)} of {len(want)}")
+    assert got <= want and len(want) > 80 and len(got) >= 0.95 * len(want)
