@@ -29,10 +29,11 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 
 def _words(text: Column) -> Column:
-    """Lower-cased words of a text, an empty array for none."""
+    """Hashes of the lower-cased words of a text, an empty array for none."""
     white = " \t\n\x0b\f\r"
     trimmed = F.btrim(F.lower(F.coalesce(text, F.lit(""))), F.lit(white))
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
+    words = F.transform(F.split(trimmed, r"[\x20\x09-\x0D]+"), lambda w: F.xxhash64(w))
+    return F.when(trimmed == "", F.array().cast("array<bigint>")).otherwise(words)
 
 
 def _shingles(words: Column) -> Column:
@@ -43,11 +44,9 @@ def _shingles(words: Column) -> Column:
 
 
 def _simhash(words: Column) -> Column:
-    """64-bit fingerprint: each bit is what most words have there, by their hashes."""
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-
+    """64-bit fingerprint: each bit is what most word hashes have there."""
     def majority(bit: Column) -> Column:
-        ones = F.aggregate(hashes, F.lit(0), lambda total, h: total + F.bit_get(h, bit).cast("int"))
+        ones = F.aggregate(words, F.lit(0), lambda total, h: total + F.bit_get(h, bit).cast("int"))
         return F.when(2 * ones > F.size(words), F.call_function("shiftleft", F.lit(1).cast("long"), bit)) \
             .otherwise(F.lit(0).cast("long"))
 
@@ -116,8 +115,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.75) -
                         ["n_words", "block"], MAX_BROADCAST_ROWS)
              .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
              .dropDuplicates(["doc_id", "first_word", "item_id", "n_words"]))
-    scored = close.select("doc_id", "item_id", "first_word", F.size("window").alias("size"),
-                          _similarity(_shingles(F.col("window")), F.col("item")).alias("similarity"))
+    scored = with_once(close, "shingles", _shingles(F.col("window"))).select(
+        "doc_id", "item_id", "first_word", F.size("window").alias("size"),
+        _similarity(F.col("shingles"), F.col("item")).alias("similarity"))
     best = scored.where(F.col("similarity") >= threshold).groupBy("doc_id", "item_id").agg(
         F.max(F.struct("similarity", (-F.col("first_word")).alias("before"), "size")).alias("best"))
     return best.select("doc_id", "item_id", (-F.col("best.before")).alias("first_word"),
