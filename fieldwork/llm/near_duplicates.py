@@ -174,7 +174,8 @@ def _grid(members: DataFrame) -> DataFrame:
     per_label = members.groupBy("region", "label").agg(F.count(F.lit(1)).alias("n"))
     regions = (per_label.groupBy("region").agg(F.sum("n").alias("total"), F.max(F.struct("n", "label")).alias("top"))
                .where(F.col("total") > F.col("top.n")))
-    known = members.join(regions, "region").withColumn("outside", F.col("label") != F.col("top.label"))
+    regions = materialize(regions, fresh_dir(members.sparkSession, "near-duplicates-mixed"))
+    known = join_small(members, regions, "region", MAX_BROADCAST_IDS).withColumn("outside", F.col("label") != F.col("top.label"))
     rows = F.ceil(F.col("total") / CELL).cast("long")
     columns = F.ceil((F.col("total") - F.col("top.n")) / CELL).cast("long")
     row, column = F.pmod(F.xxhash64("doc_id"), rows), F.pmod(F.xxhash64("doc_id"), columns)
