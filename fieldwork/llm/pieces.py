@@ -13,6 +13,7 @@ import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -170,7 +171,7 @@ class PieceEncoder:
         got = self.splitter.encode(parts, num_threads=1)
         self.known.update(zip(parts, range(len(self.known), len(self.known) + len(parts))))
         self.first = np.concatenate([self.first, self.first[-1] + np.cumsum([len(g) for g in got])])
-        self.ids = np.concatenate([self.ids, np.array([i for g in got for i in g], np.int32)])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(got), np.int32)])
 
     def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """``ids, starts, ends`` of each text: piece ``k`` stands for the bytes ``starts[k]:ends[k]``."""
@@ -178,11 +179,13 @@ class PieceEncoder:
         parts = [self.parts.findall(text) for text, _ in normalised]
         if len(self.known) > MAX_CACHED:
             self._clear()
-        new = {p for found in parts for p in found if p not in self.known}
-        if new:
-            self._learn(sorted(new))
-        for found, (_, source) in zip(parts, normalised):
-            at = np.fromiter(map(self.known.__getitem__, found), np.int64, len(found))
+        places = [np.fromiter(map(self.known.get, found, repeat(-1)), np.int64, len(found)) for found in parts]
+        missing = [np.flatnonzero(at < 0) for at in places]
+        new = [[found[i] for i in gaps.tolist()] for found, gaps in zip(parts, missing)]
+        self._learn(list(dict.fromkeys(chain.from_iterable(new))))
+        for at, gaps, found in zip(places, missing, new):
+            at[gaps] = [self.known[part] for part in found]
+        for at, (_, source) in zip(places, normalised):
             counts = self.first[at + 1] - self.first[at]
             before = np.cumsum(counts) - counts
             ids = self.ids[np.repeat(self.first[at] - before, counts) + np.arange(counts.sum())]
@@ -248,7 +251,8 @@ def decode_documents(encoded: DataFrame, model: str | None = None) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 100):
                 rows = batch.slice(at, 100)
-                texts = encoder(path).processor.decode([ids or [] for ids in rows.column(1).to_pylist()], num_threads=1)
+                ids = [ids.values.to_numpy(zero_copy_only=False).tolist() if ids.is_valid else [] for ids in rows.column(1)]
+                texts = encoder(path).processor.decode(ids, num_threads=1)
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, schema)
