@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldwork.functions import with_once
 from fieldwork.functions.text import (
     body_lines,
     contains_ignoring_case,
@@ -92,39 +93,31 @@ def _rank_window() -> Window:
     return Window.orderBy(F.col("n").desc(), F.col("word").asc())
 
 
-def _entry(kind: str, value: Column, n_lines: Column, n_words: Column, n_symbols: Column) -> Column:
-    return F.struct(F.lit(kind).alias("kind"), value.alias("value"),
-                    n_lines.cast("long").alias("lines"), n_words.cast("long").alias("words"),
-                    n_symbols.cast("long").alias("symbols"))
-
-
 def corpus_profile(lines: DataFrame, line_col: str = "line", by: Sequence[str] = ()) -> DataFrame:
     """``*by`` and the six corpus counts; with no ``by`` exactly one row, zeros for no input.
 
     n_lines (blank lines included), n_words, n_distinct_words (case-sensitive), n_symbols (sum of
     max(code-point length, 1)), n_distinct_symbols (plus one for the empty symbol of a blank line) and
-    n_distinct_letters. One scan: each line contributes one statistics entry and its distinct words and
-    symbols; a first aggregation removes repeats per group, a second counts them.
+    n_distinct_letters. One scan: each line gives its distinct words and symbols, the first of them with the line's
+    plain counts. A first aggregation removes repeats per group, a second counts them.
     """
     line = F.col(line_col)
-    zero = F.lit(0)
-    stats = F.array(_entry("#", F.lit(""), F.lit(1), F.size(words(line)), line_symbols(line)))
-    word_set = F.transform(F.array_distinct(words(line)),
-                           lambda w: _entry("w", w, zero, zero, zero))
-    symbol_set = F.transform(F.array_distinct(symbols(line)),
-                             lambda s: _entry("s", s, zero, zero, zero))
-    entries = lines.select(*by, F.explode(F.concat(stats, word_set, symbol_set)).alias("e"))
-    per_value = (entries.groupBy(*by, F.col("e.kind").alias("kind"), F.col("e.value").alias("value"))
-                 .agg(F.sum("e.lines").alias("lines"), F.sum("e.words").alias("words"),
-                      F.sum("e.symbols").alias("symbols")))
-    kind = F.col("kind")
+    split = with_once(lines.select(*by, line_col), "_words", words(line))
+    split = with_once(split, "_own", F.array_distinct("_words")).select(
+        *by, F.size("_words").alias("words"), line_symbols(line).alias("symbols"), F.size("_own").alias("own"),
+        F.posexplode(F.concat("_own", F.array_distinct(symbols(line)))).alias("pos", "value"))
+    first = F.col("pos") == 0
+    per_value = split.groupBy(*by, (F.col("pos") < F.col("own")).alias("is_word"), "value").agg(
+        F.count_if(first).alias("lines"), F.sum(F.when(first, F.col("words")).otherwise(0)).alias("words"),
+        F.sum(F.when(first, F.col("symbols")).otherwise(0)).alias("symbols"))
+    is_word, none = F.col("is_word"), F.lit(0).cast("long")
     profile = per_value.groupBy(*by).agg(
-        F.coalesce(F.sum(F.when(kind == "#", F.col("lines"))), F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce(F.sum(F.when(kind == "#", F.col("words"))), F.lit(0)).cast("long").alias("n_words"),
-        F.count_if(kind == "w").cast("long").alias("n_distinct_words"),
-        F.coalesce(F.sum(F.when(kind == "#", F.col("symbols"))), F.lit(0)).cast("long").alias("n_symbols"),
-        F.count_if(kind == "s").cast("long").alias("n_distinct_symbols"),
-        F.count_if((kind == "s") & is_letter(F.col("value"))).cast("long").alias("n_distinct_letters"),
+        F.coalesce(F.sum("lines"), none).alias("n_lines"),
+        F.coalesce(F.sum("words"), none).alias("n_words"),
+        F.count_if(is_word).alias("n_distinct_words"),
+        F.coalesce(F.sum("symbols"), none).alias("n_symbols"),
+        F.count_if(~is_word).alias("n_distinct_symbols"),
+        F.count_if(~is_word & is_letter(F.col("value"))).alias("n_distinct_letters"),
     )
     return profile.select(*by, *PROFILE_COLUMNS)
 
