@@ -182,7 +182,8 @@ class PieceEncoder:
         places = [np.fromiter(map(self.known.get, found, repeat(-1)), np.int64, len(found)) for found in parts]
         missing = [np.flatnonzero(at < 0) for at in places]
         new = [[found[i] for i in gaps.tolist()] for found, gaps in zip(parts, missing)]
-        self._learn(list(dict.fromkeys(chain.from_iterable(new))))
+        if any(new):
+            self._learn(list(dict.fromkeys(chain.from_iterable(new))))
         for at, gaps, found in zip(places, missing, new):
             at[gaps] = [self.known[part] for part in found]
         for at, (_, source) in zip(places, normalised):
