@@ -48,11 +48,9 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document under a model of nine tenths of them, and under plain word counts."""
-    docs = read_table(spark, data_dir, "documents")
-    model = language_model.train(docs.where(~_in_fold("doc_id", 10)))
-    return language_model.score(docs, model).select(
-        "doc_id", _in_fold("doc_id", 10).alias("held_out"), "n_tokens", "n_known",
-        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    scored = language_model.score(read_table(spark, data_dir, "documents"), ~_in_fold("doc_id", 10))
+    return scored.select("doc_id", _in_fold("doc_id", 10).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
 
 
 def chat_examples(conversations: DataFrame) -> DataFrame:

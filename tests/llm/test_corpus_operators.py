@@ -216,15 +216,38 @@ def test_tokens_of_short_parts_are_searched_for():
     assert secret_scan._suspects(np.frombuffer(text, np.uint8), np.array([0, len(text)])).tolist() == [0]
 
 
+def test_seatings_follow_the_exact_distribution():
+    """Three customers of one dish: their tables against all partitions, weighed one by one."""
+    new, d = 0.6, language_model.DISCOUNT
+    weights = np.array([new * (1 - d) * (2 - d), 3 * new ** 2 * (1 - d), new ** 3])
+    tables = language_model.seat(np.random.default_rng(1), np.full(40_000, 3), np.full(40_000, new), sweeps=12)
+    assert np.allclose(np.bincount(tables, minlength=4)[1:] / len(tables), weights / weights.sum(), atol=0.01)
+
+
 def test_model_probabilities_add_up_and_beat_word_counts(spark):
     counts = np.random.default_rng(2).poisson(0.3, (40, 40))
-    assert np.allclose(language_model.sample_next(counts, 1).sum(axis=1), 1)
+    context = np.repeat(np.arange(40), 40)
+    tables = language_model.seat(np.random.default_rng(3), counts.ravel(), np.full(1600, 0.5))
+    next_word = language_model.predict(counts.ravel(), tables, context, np.full(1600, 1 / 40))
+    assert np.allclose(np.bincount(context, next_word), 1) and next_word.min() > 0
     texts = _texts(10, 300, 80, 3000)
-    model = language_model.train(_docs(spark, texts[:250]))
-    scores = language_model.score(_docs(spark, texts[250:] + ODD), model).agg(F.sum("score"), F.sum("base_score")).first()
+    docs = _docs(spark, texts + ODD)
+    scores = language_model.score(docs, F.col("doc_id") < 250).where("doc_id >= 250").agg(
+        F.sum("score"), F.sum("base_score")).first()
     assert scores[1] < scores[0] < 0
 
 
+def test_crowded_contexts_have_several_restaurants(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "CROWD", 50)
+    monkeypatch.setattr(language_model, "PART", 400)
+    docs = _docs(spark, ["x y " * 40 + t for t in _texts(12, 40)] + ODD)
+    rows = language_model.score(docs, F.col("doc_id") % 5 > 0).collect()
+    assert len(rows) == docs.count()
+    assert all(r["n_tokens"] == len(_words(t)) + 1 for r, t in
+               zip(sorted(rows), [r["text"] for r in docs.orderBy("doc_id").collect()]))
+    assert sum(r["score"] for r in rows) > sum(r["base_score"] for r in rows)
+
+
 def test_pipeline_keeps_columns_and_takes_empty_tables(spark, scratch):
     docs = _docs(spark, ODD + ["password=abcdefgh123 " + t for t in _texts(11, 20)])
     spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")

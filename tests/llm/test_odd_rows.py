@@ -67,11 +67,12 @@ def test_fitting_holds_a_bounded_number_of_bytes(spark):
 def test_word_counts_match_brute_force(spark):
     train = ["The cat sat", "the cat", None, "", "a the dog"]
     docs = [(1, "The bird sat the"), (None, "cat"), (3, None), (4, "")]
-    model = language_model.train(spark.createDataFrame(list(enumerate(train)), DOCS))
+    rows = [(100 + i, t, True) for i, t in enumerate(train)] + [(i, t, False) for i, t in docs]
+    scored = language_model.score(spark.createDataFrame(rows, f"{DOCS}, learn boolean"), F.col("learn"))
     counts = Counter(w.lower() for t in train for w in _words(t)) + Counter({"\n": len(train)})
     total = sum(counts.values())
-    got = {r["doc_id"]: r for r in language_model.score(spark.createDataFrame(docs, DOCS), model).collect()}
-    assert model.tokens == total and len(got) == len(docs)
+    got = {r["doc_id"]: r for r in scored.collect()}
+    assert {r["train_tokens"] for r in got.values()} == {total} and len(got) == len(rows)
     for doc_id, text in docs:
         tokens = [w.lower() for w in _words(text)] + ["\n"]
         base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in tokens)
@@ -115,9 +116,8 @@ def test_empty_tables(spark, scratch):
     docs = spark.createDataFrame([], DOCS)
     assert neighbours.nearest(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)).collect() == []
     assert repeated_passages.remove_repeated(docs).collect() == []
-    model = language_model.train(docs)
-    assert language_model.score(docs, model).collect() == []
-    assert language_model.score(spark.createDataFrame([(1, "some text")], DOCS), model).count() == 1
+    assert language_model.score(docs, F.lit(True)).collect() == []
+    assert language_model.score(spark.createDataFrame([(1, "some text")], DOCS), F.lit(False)).count() == 1
     id_files.write_ids(docs, f"{scratch}/ids")
     assert id_files.read_ids(spark, f"{scratch}/ids").collect() == []
     turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
