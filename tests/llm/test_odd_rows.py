@@ -112,6 +112,16 @@ def test_conversation_digests_match_brute_force(spark):
         assert row["formatted_chars"] > sum(len(t) for _, t in own)
 
 
+def test_examples_are_written_with_their_whole_context(spark):
+    """The turns are made up for the test."""
+    turns = [(1, 0, "user", "one"), (1, 1, "assistant", "two"), (1, 2, "user", "three"), (1, 3, "assistant", "four"),
+             (1, 4, "user", "five"), (None, 0, "user", "six")]
+    got = queries.chat_examples(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    piece = [f'<turn role="{role}">\n{text}\n</turn>\n' for *_, role, text in turns]
+    written = ["".join(piece[:2]), "".join(piece[:4]), piece[4]]
+    assert {r["conv_id"]: r["formatted_chars"] for r in got} == {1: len("".join(written)), None: len(piece[5])}
+
+
 def test_empty_tables(spark, scratch):
     docs = spark.createDataFrame([], DOCS)
     assert neighbours.nearest(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)).collect() == []
