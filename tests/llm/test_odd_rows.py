@@ -122,6 +122,13 @@ def test_examples_are_written_with_their_whole_context(spark):
     assert {r["conv_id"]: r["formatted_chars"] for r in got} == {1: len("".join(written)), None: len(piece[5])}
 
 
+def test_copies_of_query_tiles_are_not_broadcast(spark):
+    frame = spark.range(300).select(F.col("id").alias("vec_id"), F.array(F.cos("id"), F.sin("id")).alias("embedding"))
+    found = neighbours.nearest(frame, F.col("vec_id") % 10 == 0, rows_per_tile=50)
+    assert len(found.collect()) == 150
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_tables(spark, scratch):
     docs = spark.createDataFrame([], DOCS)
     assert neighbours.nearest(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)).collect() == []
