@@ -248,6 +248,25 @@ def test_crowded_contexts_have_several_restaurants(spark, monkeypatch):
     assert sum(r["score"] for r in rows) > sum(r["base_score"] for r in rows)
 
 
+def test_contexts_shared_by_tasks_give_the_same_probabilities(spark, monkeypatch):
+    rng, words = np.random.default_rng(5), np.arange(30)
+    often = 1 / (1 + words) ** 1.2
+    texts, word = [], 0
+    for _ in range(300):
+        text = []
+        for _ in range(40):  # the next word depends on the last one in three cases of five
+            word = rng.choice(30, p=np.roll(often, word * 7 * (rng.random() < 0.6)) / often.sum())
+            text.append(f"w{word}")
+        texts.append(" ".join(text))
+    docs, scores = _docs(spark, texts), []
+    for crowd, part in ((10**6, 10**6), (30, 500)):
+        monkeypatch.setattr(language_model, "CROWD", crowd)
+        monkeypatch.setattr(language_model, "PART", part)
+        rows = language_model.score(docs, F.col("doc_id") % 5 > 0).orderBy("doc_id").collect()
+        scores.append(np.array([r["score"] / r["n_tokens"] for r in rows]))
+    assert np.abs(scores[1] - scores[0]).mean() < 0.02
+
+
 def test_pipeline_keeps_columns_and_takes_empty_tables(spark, scratch):
     docs = _docs(spark, ODD + ["password=abcdefgh123 " + t for t in _texts(11, 20)])
     spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
